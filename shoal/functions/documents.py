@@ -46,20 +46,33 @@ def variant_type(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
 
 
+NUMBER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
+
+
+def kind_is_number(kind: Column) -> Column:
+    """True for the type name of a JSON number (booleans excluded)."""
+    return F.coalesce(kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL"), F.lit(False))
+
+
+def kind_is_string(kind: Column) -> Column:
+    return F.coalesce(kind == F.lit("STRING"), F.lit(False))
+
+
+def kind_is_object(kind: Column) -> Column:
+    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+
+
 def is_number(v: Column) -> Column:
     """True when the variant holds a JSON number (booleans excluded)."""
-    return F.coalesce(
-        variant_type(v).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"),
-        F.lit(False),
-    )
+    return kind_is_number(variant_type(v))
 
 
 def is_string(v: Column) -> Column:
-    return F.coalesce(variant_type(v) == F.lit("STRING"), F.lit(False))
+    return kind_is_string(variant_type(v))
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
+    return kind_is_object(variant_type(v))
 
 
 def variant_text(v: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoal.functions.documents import is_number, is_object
+from shoal.functions.documents import is_number
 
 # Spellings that name the same sensor in raw payloads: alias -> canonical name.
 PAYLOAD_ALIASES: Mapping[str, str] = {
@@ -51,10 +51,10 @@ def sensor_value(v: Column) -> Column:
     ``{"value": x}`` anything that converts to double is kept, so ``"7.2"`` is
     7.2 and ``true`` is 1.0. Bare strings, booleans and nulls are dropped.
     """
-    return (
-        F.when(is_number(v), F.call_function("try_variant_get", v, F.lit("$"), F.lit("double")))
-        .when(is_object(v), F.call_function("try_variant_get", v, F.lit("$.value"), F.lit("double")))
-    )
+    # A path into a non-object gives null, so only numbers need a type check.
+    return F.when(
+        is_number(v), F.call_function("try_variant_get", v, F.lit("$"), F.lit("double"))
+    ).otherwise(F.call_function("try_variant_get", v, F.lit("$.value"), F.lit("double")))
 
 
 def sensor_entries(payload: Column, aliases: Mapping[str, str] = PAYLOAD_ALIASES) -> Column:

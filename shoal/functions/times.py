@@ -21,7 +21,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoal.functions.documents import is_number, is_object, is_string
+from shoal.functions.documents import is_object, kind_is_number, kind_is_string
 
 DEFAULT_OFFSET = "-03:00"
 
@@ -54,12 +54,12 @@ def unwrap_date(v: Column) -> Column:
     return F.when(is_object(v) & inner.isNotNull(), inner).otherwise(v)
 
 
-def _epoch_micros_utc(v: Column) -> Column:
-    num = F.call_function("try_variant_get", v, F.lit("$"), F.lit("double"))
+def _epoch_micros_utc(num: Column) -> Column:
+    """UTC epoch microseconds of a JSON number: milliseconds above 1e11, else seconds."""
     is_ms = num > F.lit(1e11)
     ns = F.when(is_ms, num * F.lit(1e6)).otherwise(num * F.lit(1e9))
     micros = F.when(is_ms, num * F.lit(1e3)).otherwise(num * F.lit(1e6))
-    ok = is_number(v) & ~F.isnan(num) & (F.abs(ns) <= F.lit(_NS_LIMIT))
+    ok = ~F.isnan(num) & (F.abs(ns) <= F.lit(_NS_LIMIT))
     return F.when(ok, F.round(micros).cast("bigint"))
 
 
@@ -75,7 +75,9 @@ def parse_time_parts(raw: Column) -> Column:
 def time_parts(v: Column) -> Column:
     """:func:`parse_time_parts` of an already unwrapped value (best passed as a
     column reference: it is read several times)."""
-    s = F.when(is_string(v), F.call_function("try_variant_get", v, F.lit("$"), F.lit("string")))
+    kind = F.call_function("schema_of_variant", v)
+    number = kind_is_number(kind)
+    s = F.when(kind_is_string(kind), F.call_function("try_variant_get", v, F.lit("$"), F.lit("string")))
     zone = F.regexp_extract(s, _ISO, 2)
     is_iso = s.rlike(_ISO)
     zoned_iso = is_iso & (zone != F.lit(""))
@@ -86,9 +88,9 @@ def time_parts(v: Column) -> Column:
     slash_micros = F.unix_micros(
         F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy/M/d H:mm:ss Z"))
     )
-    epoch = _epoch_micros_utc(v)
+    epoch = _epoch_micros_utc(F.call_function("try_variant_get", v, F.lit("$"), F.lit("double")))
     utc_micros = (
-        F.when(is_number(v), epoch)
+        F.when(number, epoch)
         .when(zoned_iso, zoned_micros)
         .when(slash, slash_micros)
     )

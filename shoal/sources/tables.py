@@ -72,7 +72,20 @@ def scan_telemetry(spark: SparkSession, base_dir: str, sources: list[Source] | N
         for s in sources
         if s.telemetry_table
     ]
-    return _union(frames)
+    return spread(_union(frames))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+
+    Parsing documents is CPU-bound; a landing folder of a few unsplittable files
+    would otherwise run on a few cores. Large inputs already have many splits
+    and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scan_registry(spark: SparkSession, base_dir: str, sources: list[Source] | None = None) -> DataFrame:
