@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text fields are read as strings: a JSON string gives its text, any other
+# value its JSON text, which is how ids and locations of other types count.
 TELEMETRY_DOC_SCHEMA = (
-    "_id variant, device_id variant, dispositivo_id variant, metadata variant, "
-    "timestamp variant, location variant, ubicacion variant, "
+    "_id string, device_id string, dispositivo_id string, metadata map<string, string>, "
+    "timestamp variant, location string, ubicacion string, "
     "sensors map<string, variant>, datos map<string, variant>, alerts variant, "
     "_corrupt_record string"
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoal.functions.documents import nonempty, variant_text
+from shoal.functions.documents import nonempty
 
 UNKNOWN_DEVICE = "unknown"
 UNASSIGNED_LOCATION = "Sin Asignar"
@@ -14,12 +14,9 @@ UNASSIGNED_LOCATION = "Sin Asignar"
 def device_id_candidates(p: Column) -> list[tuple[str, Column]]:
     """Non-empty id candidates in priority order, as (field name, text)."""
     return [
-        ("device_id", nonempty(variant_text(p["device_id"]))),
-        ("dispositivo_id", nonempty(variant_text(p["dispositivo_id"]))),
-        (
-            "metadata",
-            nonempty(variant_text(F.call_function("try_variant_get", p["metadata"], F.lit("$.device_id")))),
-        ),
+        ("device_id", nonempty(p["device_id"])),
+        ("dispositivo_id", nonempty(p["dispositivo_id"])),
+        ("metadata", nonempty(F.element_at(p["metadata"], F.lit("device_id")))),
     ]
 
 
@@ -42,15 +39,15 @@ def device_id_field(p: Column) -> Column:
 
 def resolve_location(p: Column) -> Column:
     return F.coalesce(
-        nonempty(variant_text(p["location"])),
-        nonempty(variant_text(p["ubicacion"])),
+        nonempty(p["location"]),
+        nonempty(p["ubicacion"]),
         F.lit(UNASSIGNED_LOCATION),
     )
 
 
 def record_id(p: Column) -> Column:
     """The document ``_id`` as text, '' when absent."""
-    return F.coalesce(variant_text(p["_id"]), F.lit(""))
+    return F.coalesce(p["_id"], F.lit(""))
 
 
 def normalize_alerts(a: Column) -> Column:

@@ -25,13 +25,14 @@ PAYLOAD_ALIASES: Mapping[str, str] = {
     "do": "oxygen",
 }
 
-# Leading and trailing white space as Python's str.strip() sees it: Unicode
-# white space plus the four ASCII separator controls.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Every character Python's str.strip() removes by default (Unicode white space
+# plus the ASCII separator controls), derived from the Unicode tables.
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 
 def strip_space(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space (a character set, no regex)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def canonical_sensor_name(c: Column, aliases: Mapping[str, str] = PAYLOAD_ALIASES) -> Column:

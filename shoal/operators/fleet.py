@@ -200,32 +200,119 @@ def classify_measurements(effective: DataFrame) -> DataFrame:
     )
 
 
-def device_health(snapshot: DataFrame, device_thresholds: DataFrame, sensor_config: DataFrame) -> DataFrame:
-    """Health of each device's latest reading, regardless of connection.
+# Global settings are one row per sensor type; above this many rows grading
+# joins them instead of carrying them as a literal map in the plan.
+GLOBAL_MAP_LIMIT = 10_000
 
-    Any alert (an empty-string item counts) is critical; else the worst sensor
-    grade; 'ok' when nothing is graded. Devices without a reading are left out.
+_BAND = "struct<cmin:double, cmax:double, omin:double, omax:double, graded:boolean>"
+
+
+def device_band_maps(device_thresholds: DataFrame) -> DataFrame:
+    """Per device, its records as ``map<lowercased sensor, band>`` (one row per device)."""
+    recs = _device_records(device_thresholds)
+    band = F.struct(
+        F.col("_d_cmin").alias("cmin"), F.col("_d_cmax").alias("cmax"),
+        F.col("_d_omin").alias("omin"), F.col("_d_omax").alias("omax"),
+        (~F.col("_dev_empty")).alias("graded"),
+    )
+    return recs.groupBy("device_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("_key"), band))).alias("_dev_bands")
+    )
+
+
+def global_band_map(sensor_config: DataFrame) -> Column | None:
+    """The global records as a literal ``map<lowercased sensor, band>``, or None
+    when the table is larger than :data:`GLOBAL_MAP_LIMIT` rows."""
+    rows = _global_records(sensor_config).limit(GLOBAL_MAP_LIMIT + 1).collect()
+    if len(rows) > GLOBAL_MAP_LIMIT:
+        return None
+    if not rows:
+        return F.create_map().cast(f"map<string, {_BAND}>")
+    entries = []
+    for r in rows:
+        entries += [
+            F.lit(r["_key"]),
+            F.struct(
+                F.lit(r["_g_cmin"]).cast("double").alias("cmin"), F.lit(r["_g_cmax"]).cast("double").alias("cmax"),
+                F.lit(r["_g_omin"]).cast("double").alias("omin"), F.lit(r["_g_omax"]).cast("double").alias("omax"),
+                F.lit(True).alias("graded"),
+            ),
+        ]
+    return F.create_map(*entries)
+
+
+def _graded_entries(global_bands: Column) -> Column:
+    """Per sensor of the row's reading: ``struct<severity, sensor>``, severity null
+    when the sensor is not graded. The device record, when there is one,
+    replaces the global one whole."""
+    def one(e):
+        key = F.lower(e["key"])
+        dev = F.element_at(F.col("_dev_bands"), key)
+        band = F.when(dev.isNotNull(), dev).otherwise(F.element_at(global_bands, key))
+        sev = F.when(
+            F.coalesce(band["graded"], F.lit(False)),
+            severity_expr(
+                e["value"],
+                F.coalesce(band["cmin"], F.lit(LOW_DEFAULT)), F.coalesce(band["cmax"], F.lit(HIGH_DEFAULT)),
+                F.coalesce(band["omin"], F.lit(LOW_DEFAULT)), F.coalesce(band["omax"], F.lit(HIGH_DEFAULT)),
+            ),
+        )
+        return F.struct(sev.alias("severity"), e["key"].alias("sensor"))
+
+    return F.transform(F.map_entries(F.col("sensors")), one)
+
+
+def grade_snapshot(snapshot: DataFrame, device_thresholds: DataFrame, sensor_config: DataFrame) -> DataFrame:
+    """The snapshot with ``health``, ``graded_sensors`` and ``worst_sensor`` of each
+    device's latest reading, regardless of connection.
+
+    Grading is row-local: each device's records travel as one map joined on
+    ``device_id`` and the global records as a literal map, so the telemetry
+    side is never exploded, regrouped or joined with itself.
     """
+    glob = global_band_map(sensor_config)
+    if glob is None:
+        return _grade_by_join(snapshot, device_thresholds, sensor_config)
+    j = snapshot.join(device_band_maps(device_thresholds), "device_id", "left")
+    graded = F.filter(_graded_entries(glob), lambda x: x["severity"].isNotNull())
+    worst = F.array_max(graded)
+    health = F.when(F.size("alerts") > 0, F.lit("critical")).otherwise(
+        grade_name(F.coalesce(worst["severity"], F.lit(0))))
+    return j.withColumn("_graded", graded).select(
+        *snapshot.columns,
+        health.alias("health"),
+        F.size("_graded").cast("bigint").alias("graded_sensors"),
+        F.array_max("_graded")["sensor"].alias("worst_sensor"),
+    )
+
+
+def _grade_by_join(snapshot: DataFrame, device_thresholds: DataFrame, sensor_config: DataFrame) -> DataFrame:
     graded = classify_measurements(effective_thresholds(snapshot, device_thresholds, sensor_config))
     per_device = graded.groupBy("device_id").agg(
         F.max("severity").alias("_worst"),
         F.count(F.lit(1)).alias("graded_sensors"),
         F.max_by("sensor", F.struct("severity", "sensor")).alias("worst_sensor"),
     )
-    has_reading = F.col("ts").isNotNull() | (F.size("sensors") > 0)
-    base = snapshot.filter(has_reading).select("device_id", "alerts")
-    j = base.join(per_device, "device_id", "left")
+    j = snapshot.join(per_device, "device_id", "left")
     health = F.when(F.size("alerts") > 0, F.lit("critical")).otherwise(
-        grade_name(F.coalesce(F.col("_worst"), F.lit(0)))
-    )
+        grade_name(F.coalesce(F.col("_worst"), F.lit(0))))
     return j.select(
-        "device_id",
-        health.alias("health"),
-        F.coalesce(F.col("graded_sensors"), F.lit(0)).cast("bigint").alias("graded_sensors"),
-        "worst_sensor",
+        *snapshot.columns, health.alias("health"),
+        F.coalesce(F.col("graded_sensors"), F.lit(0)).cast("bigint").alias("graded_sensors"), "worst_sensor",
     )
 
 
+def device_health(snapshot: DataFrame, device_thresholds: DataFrame, sensor_config: DataFrame) -> DataFrame:
+    """Health of each device's latest reading, regardless of connection.
+
+    Any alert (an empty-string item counts) is critical; else the worst sensor
+    grade; 'ok' when nothing is graded. Devices without a reading are left out.
+    """
+    has_reading = F.col("ts").isNotNull() | (F.size("sensors") > 0)
+    return grade_snapshot(snapshot.filter(has_reading), device_thresholds, sensor_config).select(
+        "device_id", "health", "graded_sensors", "worst_sensor")
+
+
 def fleet_status(
     snapshot: DataFrame,
     device_thresholds: DataFrame,
@@ -238,14 +325,14 @@ def fleet_status(
     Offline devices have health 'unknown', even with alerts; ``status`` is
     'offline', else the health.
     """
-    health = device_health(snapshot, device_thresholds, sensor_config).select("device_id", F.col("health").alias("_h"))
+    g = grade_snapshot(snapshot, device_thresholds, sensor_config)
     conn = connection_expr(F.col("ts"), as_of, timeout_s)
-    j = snapshot.withColumn("connection", conn).join(health, "device_id", "left")
-    h = F.when(F.col("connection") == F.lit("online"), F.coalesce(F.col("_h"), F.lit("ok"))).otherwise(F.lit("unknown"))
-    return j.select(
+    online = F.col("connection") == F.lit("online")
+    h = F.when(online, F.col("health")).otherwise(F.lit("unknown"))
+    return g.withColumn("connection", conn).select(
         "device_id", "alias", "registered", "location", "ts", "sensors", "alerts", "connection",
         h.alias("health"),
-        F.when(F.col("connection") == F.lit("offline"), F.lit("offline")).otherwise(h).alias("status"),
+        F.when(online, h).otherwise(F.lit("offline")).alias("status"),
     )
 
 
