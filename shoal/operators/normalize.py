@@ -144,8 +144,7 @@ def parse_timestamps(raw: DataFrame, offset: str = DEFAULT_OFFSET) -> DataFrame:
         .select(
             "source",
             "seq",
-            F.when(~F.coalesce(F.call_function("is_variant_null", p["timestamp"]), F.lit(True)),
-                   F.to_json(p["timestamp"])).alias("raw"),
+            F.to_json(p["timestamp"]).alias("raw"),
             parts["zoned"].alias("zoned"),
             local_time(parts, offset).alias("ts"),
         )

@@ -83,6 +83,7 @@ def test_parse_timestamps_flags_instants(spark):
     got = rows_by_seq(parse_timestamps(raw_frame(spark, DOCS)))
     assert got[0]["zoned"] is False and got[1]["zoned"] is True
     assert got[4]["zoned"] is None and got[4]["raw"] == '"garbage"'
+    assert got[5]["raw"] is None  # not a JSON object
 
 
 def test_dropped_entry_count(spark):
