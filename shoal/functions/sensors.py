@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoal.functions.documents import is_number
+from shoal.functions.documents import kind_is_number
 
 # Spellings that name the same sensor in raw payloads: alias -> canonical name.
 PAYLOAD_ALIASES: Mapping[str, str] = {
@@ -35,39 +35,58 @@ def strip_space(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
+def _alias_map(aliases: Mapping[str, str]) -> Column:
+    return F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv]) if aliases else \
+        F.create_map().cast("map<string,string>")
+
+
 def canonical_sensor_name(c: Column, aliases: Mapping[str, str] = PAYLOAD_ALIASES) -> Column:
     """Lowercase, strip, then map known alias spellings to the canonical name."""
-    k = strip_space(F.lower(c))
-    expr = None
-    for alias, canonical in aliases.items():
-        cond = k == F.lit(alias)
-        expr = F.when(cond, F.lit(canonical)) if expr is None else expr.when(cond, F.lit(canonical))
-    return k if expr is None else expr.otherwise(k)
+    return canonical_of_clean(strip_space(F.lower(c)), aliases)
 
 
-def sensor_value(v: Column) -> Column:
-    """Usable double from one payload value, else null.
+def canonical_of_clean(k: Column, aliases: Mapping[str, str] = PAYLOAD_ALIASES) -> Column:
+    """Alias lookup of an already lowercased and stripped name."""
+    return F.coalesce(F.element_at(_alias_map(aliases), k), k)
+
+
+def value_of(kind: Column, v: Column) -> Column:
+    """Usable double from one payload value of variant type ``kind``, else null.
 
     A bare JSON number is kept (NaN included, dropped later). Inside
     ``{"value": x}`` anything that converts to double is kept, so ``"7.2"`` is
-    7.2 and ``true`` is 1.0. Bare strings, booleans and nulls are dropped.
+    7.2 and ``true`` is 1.0. Bare strings, booleans and nulls are dropped; a
+    path into a non-object gives null, so only numbers need the type check.
     """
-    # A path into a non-object gives null, so only numbers need a type check.
     return F.when(
-        is_number(v), F.call_function("try_variant_get", v, F.lit("$"), F.lit("double"))
+        kind_is_number(kind), F.call_function("try_variant_get", v, F.lit("$"), F.lit("double"))
     ).otherwise(F.call_function("try_variant_get", v, F.lit("$.value"), F.lit("double")))
 
 
+def sensor_value(v: Column) -> Column:
+    """:func:`value_of` for a single variant value."""
+    return value_of(F.call_function("schema_of_variant", v), v)
+
+
 def sensor_entries(payload: Column, aliases: Mapping[str, str] = PAYLOAD_ALIASES) -> Column:
     """Payload entries as ``array<struct<key, value>>`` under canonical names, in
-    document order, keeping only entries with a usable value (NaN included)."""
-    entries = F.transform(
+    document order, keeping only entries with a usable value (NaN included).
+
+    Two passes over the entries: the first computes each entry's cleaned name
+    and value type once, the second only reads those fields.
+    """
+    prepared = F.transform(
         F.map_entries(payload),
         lambda e: F.struct(
-            canonical_sensor_name(e["key"], aliases).alias("key"),
-            sensor_value(e["value"]).alias("value"),
+            strip_space(F.lower(e["key"])).alias("k"),
+            F.call_function("schema_of_variant", e["value"]).alias("t"),
+            e["value"].alias("v"),
         ),
     )
+    entries = F.transform(
+        prepared,
+        lambda x: F.struct(canonical_of_clean(x["k"], aliases).alias("key"), value_of(x["t"], x["v"]).alias("value")),
+    )
     return F.filter(entries, lambda e: e["value"].isNotNull())
 
 
@@ -83,7 +102,10 @@ def last_wins_map(entries: Column) -> Column:
         rev,
         lambda e, i: ~F.exists(F.slice(rev, F.lit(1), i), lambda o: o["key"] == e["key"]),
     )
-    as_map = F.map_from_entries(F.reverse(last_wins))
+    # Most payloads name each sensor once; only those with a collision pay for
+    # the pairwise pass.
+    unique = F.size(F.array_distinct(F.transform(entries, lambda e: e["key"]))) == F.size(entries)
+    as_map = F.when(unique, F.map_from_entries(entries)).otherwise(F.map_from_entries(F.reverse(last_wins)))
     return F.coalesce(F.map_filter(as_map, lambda k, v: ~F.isnan(v)), empty_sensor_map())
 
 

@@ -72,27 +72,27 @@ def parse_time_parts(raw: Column) -> Column:
     return time_parts(unwrap_date(raw))
 
 
-def time_parts(v: Column) -> Column:
-    """:func:`parse_time_parts` of an already unwrapped value (best passed as a
-    column reference: it is read several times)."""
+def time_inputs(v: Column) -> tuple[Column, Column, Column]:
+    """(type name, text, number) of an unwrapped time value; stage these as
+    columns before :func:`parts_from_inputs` so each is computed once."""
     kind = F.call_function("schema_of_variant", v)
-    number = kind_is_number(kind)
-    s = F.when(kind_is_string(kind), F.call_function("try_variant_get", v, F.lit("$"), F.lit("string")))
+    text = F.when(kind_is_string(kind), F.call_function("try_variant_get", v, F.lit("$"), F.lit("string")))
+    num = F.when(kind_is_number(kind), F.call_function("try_variant_get", v, F.lit("$"), F.lit("double")))
+    return kind, text, num
+
+
+def parts_from_inputs(text: Column, num: Column) -> Column:
+    """``struct<zoned, utc_micros, naive>`` from the text or number of a time value."""
+    s = text
     zone = F.regexp_extract(s, _ISO, 2)
     is_iso = s.rlike(_ISO)
     zoned_iso = is_iso & (zone != F.lit(""))
     naive_iso = is_iso & (zone == F.lit(""))
-    slash = s.rlike(_SLASH)
-
-    zoned_micros = F.unix_micros(s.try_cast("timestamp"))
-    slash_micros = F.unix_micros(
-        F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy/M/d H:mm:ss Z"))
-    )
-    epoch = _epoch_micros_utc(F.call_function("try_variant_get", v, F.lit("$"), F.lit("double")))
     utc_micros = (
-        F.when(number, epoch)
-        .when(zoned_iso, zoned_micros)
-        .when(slash, slash_micros)
+        F.when(num.isNotNull(), _epoch_micros_utc(num))
+        .when(zoned_iso, F.unix_micros(s.try_cast("timestamp")))
+        .when(s.rlike(_SLASH), F.unix_micros(
+            F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy/M/d H:mm:ss Z"))))
     )
     naive = F.when(naive_iso, s.try_cast("timestamp_ntz"))
     return F.struct(
@@ -104,6 +104,12 @@ def time_parts(v: Column) -> Column:
     )
 
 
+def time_parts(v: Column) -> Column:
+    """:func:`parse_time_parts` of an already unwrapped value."""
+    _, text, num = time_inputs(v)
+    return parts_from_inputs(text, num)
+
+
 def local_time(parts: Column, offset: str = DEFAULT_OFFSET) -> Column:
     """Naive local wall clock at the fixed ``offset`` from parsed time parts."""
     return F.when(

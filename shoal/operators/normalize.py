@@ -27,7 +27,14 @@ from shoal.functions.fields import (
     resolve_location,
 )
 from shoal.functions.sensors import coerce_sensor_map, empty_sensor_map, last_wins_map, sensor_entries
-from shoal.functions.times import DEFAULT_OFFSET, local_time, parse_time_parts, time_parts, unwrap_date
+from shoal.functions.times import (
+    DEFAULT_OFFSET,
+    local_time,
+    parse_time_parts,
+    parts_from_inputs,
+    time_inputs,
+    unwrap_date,
+)
 
 READING_COLUMNS = [
     "source", "source_rank", "seq", "record_id", "device_id", "ts", "location", "sensors", "alerts",
@@ -49,24 +56,33 @@ def _truthy(v: Column) -> Column:
     )
 
 
-def with_parsed_doc(raw: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """Add ``_p`` (the parsed envelope), then ``_payload``: the chosen sensor payload
-    (``map``), whether it is a usable object (``ok``) and whether the document
-    is a JSON object (``is_object``). Two projections, so the parse is done once."""
-    p = F.col("_p")
-    df = raw.withColumn("_p", parse_telemetry_doc(F.col(doc_col)))
+def payload_choice(p: Column, doc: Column) -> tuple[Column, Column]:
+    """(usable, map) of a parsed document's sensor payload.
+
+    The payload is ``sensors`` when non-empty, else ``datos``; it is usable
+    when the document is a JSON object and the chosen field is an object (or
+    absent). A field of the wrong shape nulls its typed map, so only those
+    documents are read again as variants to tell which field it was.
+    """
     is_obj = is_json_object_doc(p)
     corrupt = p["_corrupt_record"].isNotNull() & is_obj
-    # Only documents whose payload field had the wrong shape are read again.
-    alt = F.when(corrupt, F.from_json(F.col(doc_col), PAYLOAD_VARIANT_SCHEMA))
+    alt = F.when(corrupt, F.from_json(doc, PAYLOAD_VARIANT_SCHEMA))
     sensors_bad = corrupt & p["sensors"].isNull() & alt["sensors"].isNotNull() & ~F.coalesce(
         F.call_function("is_variant_null", alt["sensors"]), F.lit(True))
     datos_bad = corrupt & p["datos"].isNull() & alt["datos"].isNotNull() & ~F.coalesce(
         F.call_function("is_variant_null", alt["datos"]), F.lit(True))
     use_sensors = F.coalesce(F.size(p["sensors"]) > 0, F.lit(False)) | (sensors_bad & _truthy(alt["sensors"]))
     ok = is_obj & F.when(use_sensors, ~sensors_bad).otherwise(~datos_bad)
-    payload = F.when(use_sensors, p["sensors"]).otherwise(p["datos"])
-    return df.withColumn("_payload", F.struct(ok.alias("ok"), payload.alias("map"), is_obj.alias("is_object")))
+    return ok, F.when(use_sensors, p["sensors"]).otherwise(p["datos"])
+
+
+def with_parsed_doc(raw: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """Add ``_p`` (the parsed envelope), then ``_payload``: the chosen sensor payload
+    (``map``) and whether it is usable (``ok``). Two projections, so the parse
+    is done once."""
+    df = raw.withColumn("_p", parse_telemetry_doc(F.col(doc_col)))
+    ok, payload = payload_choice(F.col("_p"), F.col(doc_col))
+    return df.withColumn("_payload", F.struct(ok.alias("ok"), payload.alias("map")))
 
 
 def seal(df: DataFrame, columns: list[Column]) -> DataFrame:
@@ -94,34 +110,39 @@ def normalize_telemetry(raw: DataFrame, offset: str = DEFAULT_OFFSET, keep: list
 
     Repeated documents are kept: this is one row per landed row. ``keep`` names
     input columns to carry along (such as the raw ``doc``). The work is staged
-    in projections that each compute one step once.
+    in projections that each compute one step once and carry only small
+    columns forward (the parsed document is dropped after the first step).
     """
     carry = ["source", "source_rank", "seq", *(keep or [])]
     p = F.col("_p")
-    pay = F.col("_payload")
-    staged = with_parsed_doc(raw).select(
+    parsed = raw.select(*carry, "doc", parse_telemetry_doc(F.col("doc")).alias("_p")) if "doc" not in carry else \
+        raw.select(*carry, parse_telemetry_doc(F.col("doc")).alias("_p"))
+    ok, payload = payload_choice(p, F.col("doc"))
+    fields = parsed.select(
         *carry,
-        "_p",
-        pay["ok"].alias("_ok"),
+        record_id(p).alias("record_id"),
+        resolve_device_id(p).alias("device_id"),
+        resolve_location(p).alias("location"),
+        normalize_alerts(p["alerts"]).alias("alerts"),
+        ok.alias("_ok"),
         unwrap_date(p["timestamp"]).alias("_tv"),
-        F.when(pay["ok"], sensor_entries(pay["map"])).alias("_entries"),
-    ).select(
-        *carry,
-        "_p",
-        "_ok",
-        time_parts(F.col("_tv")).alias("_parts"),
-        "_entries",
+        F.when(ok, sensor_entries(payload)).alias("_entries"),
+    )
+    _, text, num = time_inputs(F.col("_tv"))
+    small = ["record_id", "device_id", "location", "alerts", "_ok", "_entries"]
+    staged = fields.select(*carry, *small, text.alias("_tt"), num.alias("_tn")).select(
+        *carry, *small, parts_from_inputs(F.col("_tt"), F.col("_tn")).alias("_parts"),
     )
     return seal(staged, [
         F.col("source"),
         F.col("source_rank"),
         F.col("seq"),
-        record_id(p).alias("record_id"),
-        resolve_device_id(p).alias("device_id"),
+        F.col("record_id"),
+        F.col("device_id"),
         F.when(F.col("_ok"), local_time(F.col("_parts"), offset)).alias("ts"),
-        resolve_location(p).alias("location"),
+        F.col("location"),
         F.when(F.col("_ok"), last_wins_map(F.col("_entries"))).otherwise(empty_sensor_map()).alias("sensors"),
-        normalize_alerts(p["alerts"]).alias("alerts"),
+        F.col("alerts"),
         *[F.col(c) for c in (keep or [])],
     ])
 
