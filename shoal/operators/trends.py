@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.text import builtin_label, caption, format_sensor_name
+from shoal.operators.series import trailing_mean
 
 # Position fields reported among sensors but never charted.
 POSITION_FIELDS = ["lat", "lon"]
@@ -77,21 +78,17 @@ def moving_average(measurements: DataFrame, by: str = "device_name") -> DataFram
     ``w`` depends on the sensor's row count over all series (5 below 1,000 rows,
     20 below 10,000, else 50). Series are ordered by ts, record_id, source, seq;
     the first rows use shorter frames. A series with ``w`` rows or fewer gets a
-    null average on every row.
+    null average on every row. Long series are split into time buckets (see
+    :mod:`shoal.operators.series`), so no series is sorted in one task.
     """
-    counts = measurements.groupBy("sensor").agg(F.count(F.lit(1)).alias("_n"))
-    m = measurements.join(counts, "sensor").withColumn("window", smoothing_window(F.col("_n")).cast("int"))
-    series = Window.partitionBy("sensor", by)
-    ordered = series.orderBy("ts", "record_id", "source", "seq")
+    counts = measurements.groupBy("sensor").agg(F.count(F.lit(1)).alias("_n_sensor"))
+    m = measurements.join(counts, "sensor").withColumn("window", smoothing_window(F.col("_n_sensor")).cast("int"))
     sizes = [w for _, w in SMOOTHING_STEPS] + [SMOOTHING_MAX]
-    sma = None
-    for w in sizes:
-        avg_w = F.avg("value").over(ordered.rowsBetween(1 - w, 0))
-        sma = F.when(F.col("window") == F.lit(w), avg_w) if sma is None else sma.when(F.col("window") == F.lit(w), avg_w)
-    length = F.count(F.lit(1)).over(series)
-    return m.select(
-        "sensor", F.col(by).alias(by), "source", "seq", "record_id", "ts", "value", "window",
-        F.when(length > F.col("window"), sma).alias("sma"),
+    order = [F.col("ts"), F.col("record_id"), F.col("source"), F.col("seq")]
+    out = trailing_mean(m, ["sensor", by], order, "value", "window", sizes)
+    return out.select(
+        "sensor", by, "source", "seq", "record_id", "ts", "value", "window",
+        F.when(F.col("_series_n") > F.col("window"), F.col("_mean")).alias("sma"),
     )
 
 
