@@ -102,3 +102,28 @@ def is_json_object_doc(parsed: Column) -> Column:
     for f in fields:
         any_field = any_field | parsed[f].isNotNull()
     return parsed["_corrupt_record"].isNull() | any_field
+
+
+def dict_entries(m: Column) -> Column:
+    """Entries of a parsed JSON object as a dictionary holds them.
+
+    A key repeated inside one object keeps the position of its first
+    occurrence and the value of its last, as JSON readers build
+    dictionaries. Objects without repeated keys (nearly all) take the fast
+    path.
+    """
+    entries = F.map_entries(m)
+    unique = F.size(F.array_distinct(F.map_keys(m))) == F.size(entries)
+    merged = F.filter(
+        F.transform(
+            entries,
+            lambda e, i: F.struct(
+                e["key"].alias("key"),
+                F.get(F.filter(F.reverse(entries), lambda x: x["key"] == e["key"]), 0)["value"].alias("value"),
+                (~F.exists(F.slice(entries, F.lit(1), i), lambda x: x["key"] == e["key"])).alias("_first"),
+            ),
+        ),
+        lambda x: x["_first"],
+    )
+    return F.when(unique, entries).otherwise(
+        F.transform(merged, lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value"))))

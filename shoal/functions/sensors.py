@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoal.functions.documents import kind_is_number
+from shoal.functions.documents import dict_entries, kind_is_number
 
 # Spellings that name the same sensor in raw payloads: alias -> canonical name.
 PAYLOAD_ALIASES: Mapping[str, str] = {
@@ -76,7 +76,7 @@ def sensor_entries(payload: Column, aliases: Mapping[str, str] = PAYLOAD_ALIASES
     and value type once, the second only reads those fields.
     """
     prepared = F.transform(
-        F.map_entries(payload),
+        dict_entries(payload),
         lambda e: F.struct(
             strip_space(F.lower(e["key"])).alias("k"),
             F.call_function("schema_of_variant", e["value"]).alias("t"),

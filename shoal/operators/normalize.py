@@ -176,7 +176,7 @@ def coerce_sensor_values(raw: DataFrame) -> DataFrame:
     """Usable numeric values of each payload under canonical names, and how many entries were dropped."""
     pay = F.col("_payload")
     m = F.when(pay["ok"], coerce_sensor_map(pay["map"])).otherwise(empty_sensor_map())
-    n = F.coalesce(F.size(F.when(pay["ok"], pay["map"])), F.lit(0))
+    n = F.coalesce(F.size(F.array_distinct(F.map_keys(F.when(pay["ok"], pay["map"])))), F.lit(0))
     n = F.when(n < 0, F.lit(0)).otherwise(n)
     return with_parsed_doc(raw).select(
         "source", "seq", m.alias("sensors"), (n - F.size(m)).cast("int").alias("dropped")
@@ -198,7 +198,7 @@ def raw_sensor_keys(raw: DataFrame) -> DataFrame:
     """One row per entry of each document's chosen payload: ``raw_key``."""
     pay = F.col("_payload")
     return with_parsed_doc(raw).select(
-        F.explode(F.map_keys(F.when(pay["ok"], pay["map"]))).alias("raw_key")
+        F.explode(F.array_distinct(F.map_keys(F.when(pay["ok"], pay["map"])))).alias("raw_key")
     )
 
 

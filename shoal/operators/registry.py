@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.documents import (
+    dict_entries,
     is_number,
     is_object,
     is_string,
@@ -104,10 +105,10 @@ def _threshold_entries(doc: Column, field: str) -> Column:
     A field that is not a JSON object counts as empty.
     """
     typed = F.from_json(doc, f"{field} map<string, variant>")[field]
-    texts = F.from_json(doc, f"{field} map<string, string>")[field]
+    texts = F.map_from_entries(dict_entries(F.from_json(doc, f"{field} map<string, string>")[field]))
     return F.coalesce(
         F.transform(
-            F.map_entries(typed),
+            dict_entries(typed),
             lambda e: F.struct(
                 e["key"].alias("key"),
                 e["value"].alias("value"),
