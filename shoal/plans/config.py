@@ -15,6 +15,40 @@ from shoal.sources.sinks import write_version
 # Sensors retired from the global settings by the standard clean-up.
 RETIRED_SENSORS = ["turbidity", "conductivity", "salinity"]
 
+# The same checks and selections in plain SQL over the landing tables (views
+# named after the tables), used to cross-check the jobs.
+VALIDATE_DEVICE_THRESHOLDS_SQL = """
+SELECT edit_id, device_id, sensor, error IS NULL AS valid, error
+FROM (
+  SELECT *, CASE
+    WHEN critical_min IS NULL OR min_value IS NULL OR max_value IS NULL OR critical_max IS NULL THEN 'missing_bound'
+    WHEN critical_min >= min_value THEN 'Crit Min >= Opt Min'
+    WHEN min_value >= max_value THEN 'Opt Min >= Opt Max'
+    WHEN max_value >= critical_max THEN 'Opt Max >= Crit Max'
+  END AS error
+  FROM bound_edits
+) t
+"""
+
+VALIDATE_SENSOR_CONFIG_SQL = """
+SELECT edit_id, batch_id, regexp_replace(lower(sensor), '^\\s+|\\s+$', '', 'g') AS sensor,
+       reason IS NULL AS valid, reason
+FROM (
+  SELECT *, CASE
+    WHEN label IS NULL OR unit IS NULL OR min IS NULL OR max IS NULL OR optimal_min IS NULL OR optimal_max IS NULL
+      THEN 'missing_field'
+    WHEN NOT (min <= optimal_min AND optimal_min <= optimal_max AND optimal_max <= max) THEN 'bounds_order'
+  END AS reason
+  FROM config_edits
+) t
+"""
+
+RETIRED_SENSOR_CONFIG_SQL = """
+SELECT sensor, label, unit, min, max, optimal_min, optimal_max
+FROM sensor_settings
+WHERE sensor NOT IN ('turbidity', 'conductivity', 'salinity')
+"""
+
 
 def resolve_sensor_config(spark: SparkSession, base_dir: str) -> DataFrame:
     return global_config(Fleet(spark, base_dir))
