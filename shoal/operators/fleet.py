@@ -103,7 +103,7 @@ def connection_status(snapshot: DataFrame, as_of: TimeLike, timeout_s: float = D
     )
 
 
-def _device_records(device_thresholds: DataFrame) -> DataFrame:
+def device_records(device_thresholds: DataFrame) -> DataFrame:
     """Device records keyed by lowercased sensor (one per device and key)."""
     w = Window.partitionBy("device_id", "_key").orderBy(F.col("sensor").desc())
     return (
@@ -123,7 +123,7 @@ def _device_records(device_thresholds: DataFrame) -> DataFrame:
     )
 
 
-def _global_records(sensor_config: DataFrame) -> DataFrame:
+def global_records(sensor_config: DataFrame) -> DataFrame:
     w = Window.partitionBy("_key").orderBy(F.col("sensor").desc())
     return (
         sensor_config.withColumn("_key", F.lower("sensor"))
@@ -152,8 +152,8 @@ def effective_thresholds(snapshot: DataFrame, device_thresholds: DataFrame, sens
     m = snapshot.select("device_id", F.explode("sensors").alias("sensor", "value")).withColumn(
         "_key", F.lower("sensor")
     )
-    j = m.join(_device_records(device_thresholds), ["device_id", "_key"], "left").join(
-        _global_records(sensor_config), "_key", "left"
+    j = m.join(device_records(device_thresholds), ["device_id", "_key"], "left").join(
+        global_records(sensor_config), "_key", "left"
     )
     dev = F.coalesce(F.col("_dev"), F.lit(False))
     glob = F.coalesce(F.col("_glob"), F.lit(False))
@@ -209,7 +209,7 @@ _BAND = "struct<cmin:double, cmax:double, omin:double, omax:double, graded:boole
 
 def device_band_maps(device_thresholds: DataFrame) -> DataFrame:
     """Per device, its records as ``map<lowercased sensor, band>`` (one row per device)."""
-    recs = _device_records(device_thresholds)
+    recs = device_records(device_thresholds)
     band = F.struct(
         F.col("_d_cmin").alias("cmin"), F.col("_d_cmax").alias("cmax"),
         F.col("_d_omin").alias("omin"), F.col("_d_omax").alias("omax"),
@@ -223,7 +223,7 @@ def device_band_maps(device_thresholds: DataFrame) -> DataFrame:
 def global_band_map(sensor_config: DataFrame) -> Column | None:
     """The global records as a literal ``map<lowercased sensor, band>``, or None
     when the table is larger than :data:`GLOBAL_MAP_LIMIT` rows."""
-    rows = _global_records(sensor_config).limit(GLOBAL_MAP_LIMIT + 1).collect()
+    rows = global_records(sensor_config).limit(GLOBAL_MAP_LIMIT + 1).collect()
     if len(rows) > GLOBAL_MAP_LIMIT:
         return None
     if not rows:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoal.functions.params import TimeLike
 from shoal.operators import trends as T
+from shoal.operators.alarms import alarm_episodes, graded_readings
 from shoal.plans.context import REPORT_AS_OF, Fleet
 from shoal.plans.history import trend_rows
+from shoal.plans.status import global_config
 
 TREND_WINDOW = dt.timedelta(hours=24)
 
@@ -76,3 +78,10 @@ def sensor_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     f = Fleet(spark, base_dir)
     long = T.measurements_long(f.valid_readings)
     return T.sensor_quantiles(long, "device_id")
+
+
+def sensor_alarm_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive critical readings per device and sensor over the whole
+    valid history, graded against the thresholds in force."""
+    f = Fleet(spark, base_dir)
+    return alarm_episodes(graded_readings(f.valid_readings, f.device_thresholds, global_config(f)))

@@ -150,3 +150,34 @@ def test_quantiles_within_rank_error(spark, model):
         for q, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_alarm_episodes_are_runs_of_critical_readings(spark, model):
+    from shoal.operators.alarms import alarm_episodes, graded_readings
+    from shoal.plans.context import Fleet
+    from shoal.plans.status import global_config
+
+    f = Fleet(spark, model["root"])
+    graded = graded_readings(f.valid_readings, f.device_thresholds, global_config(f))
+    rows = graded.collect()
+    series = {}
+    for r in rows:
+        series.setdefault((r["device_id"], r["sensor"]), []).append(r)
+    expected = {}
+    for key, rs in series.items():
+        rs.sort(key=lambda r: (r["ts"], r["record_id"], r["source"], r["seq"]))
+        run = []
+        for r in rs + [None]:
+            if r is not None and r["severity"] == 2:
+                run.append(r)
+                continue
+            if run:
+                n = sum(1 for k in expected if k[:2] == key)
+                expected[(*key, n)] = (run[0]["ts"], run[-1]["ts"], len(run), min(x["value"] for x in run),
+                                       max(x["value"] for x in run))
+                run = []
+    got = {(r["device_id"], r["sensor"], r["episode"]): (r["start_ts"], r["end_ts"], r["readings"], r["min_value"],
+                                                          r["max_value"])
+           for r in alarm_episodes(graded).collect()}
+    assert got == expected
+    assert expected
