@@ -56,7 +56,7 @@ def validate_sensor_config(edits: DataFrame) -> DataFrame:
 DEVICE_BOUNDS = ["critical_min", "min_value", "max_value", "critical_max"]
 
 
-def device_threshold_error(c: dict[str, Column] | None = None) -> Column:
+def device_threshold_error() -> Column:
     """First failing pair of ``critical_min < min_value < max_value < critical_max``."""
     col = F.col
     missing = F.lit(False)

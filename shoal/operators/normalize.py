@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from shoal.functions.documents import (
     PAYLOAD_VARIANT_SCHEMA,
     is_json_object_doc,
-    nonempty,
     parse_telemetry_doc,
-    variant_text,
     variant_type,
 )
 from shoal.functions.fields import (
@@ -200,7 +198,3 @@ def raw_sensor_keys(raw: DataFrame) -> DataFrame:
     return with_parsed_doc(raw).select(
         F.explode(F.array_distinct(F.map_keys(F.when(pay["ok"], pay["map"])))).alias("raw_key")
     )
-
-
-def text_or_null(v: Column) -> Column:
-    return nonempty(variant_text(v))

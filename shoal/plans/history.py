@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoal.functions.params import TimeLike
 from shoal.operators import history as H
 from shoal.plans.context import REPORT_AS_OF, Fleet
+from shoal.sources.sinks import materialize
 
 HISTORY_COLUMNS = ["source", "seq", "record_id", "device_id", "ts", "location", "sensors", "alerts"]
 
@@ -110,7 +111,7 @@ def history_preview(spark: SparkSession, base_dir: str, n: int = 500) -> DataFra
 def history_report(spark: SparkSession, base_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
     """The history screen: range selection, search, then per-device counts, span and share."""
     f = Fleet(spark, base_dir)
-    matches = H.search_history(range_rows(f), f.devices, text)
+    matches = materialize(H.search_history(range_rows(f), f.devices, text))
     return H.history_report(matches, f.devices)
 
 

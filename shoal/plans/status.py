@@ -20,7 +20,7 @@ from shoal.operators.trends import eligible_devices as eligible
 from shoal.plans.context import REPORT_AS_OF, Fleet
 from shoal.plans.history import trend_rows
 from shoal.sources.catalog import load_sensor_catalog
-from shoal.sources.sinks import write_version
+from shoal.sources.sinks import materialize, write_version
 
 STATUS_COLUMNS = ["device_id", "alias", "registered", "location", "ts", "sensors", "alerts", "connection",
                   "health", "status"]
@@ -124,7 +124,8 @@ def search_fleet(spark: SparkSession, base_dir: str, text: str = "Estanque",
 
 def fleet_page(spark: SparkSession, base_dir: str, page: int = 3, size: int = 9,
                as_of: TimeLike = REPORT_AS_OF) -> DataFrame:
-    status = status_frame(Fleet(spark, base_dir), as_of)
+    # Counted, then paged: computed once.
+    status = materialize(status_frame(Fleet(spark, base_dir), as_of))
     return FL.fleet_page(status, page, size).select("position", "device_id", "alias", "registered", "status")
 
 
@@ -138,7 +139,7 @@ def status_board(spark: SparkSession, base_dir: str, text: str = "", page: int =
     """The fleet screen: counters over all devices, then the visible (online),
     searched and paged device cards, each card carrying the counters."""
     f = Fleet(spark, base_dir)
-    status = status_frame(f, as_of)
+    status = materialize(status_frame(f, as_of))
     counters = FL.fleet_summary(status).first().asDict()
     visible = FL.search_fleet(FL.filter_fleet(status), text, f.devices)
     cards = FL.fleet_page(visible, page, size).select("position", "device_id", "alias", "location", "status")
@@ -197,8 +198,12 @@ def edited_fleet_status(spark: SparkSession, base_dir: str, as_of: TimeLike = RE
     f = Fleet(spark, base_dir)
     records, _ = threshold_edit_records(f)
     edited_th = C.apply_threshold_records(f.device_thresholds, records)
-    before = status_frame(f, as_of).select("device_id", F.col("status").alias("_before"))
-    after = status_frame(f, as_of, device_thresholds=edited_th)
+    # Both gradings share one snapshot plan; its shuffle is reused.
+    snap = snapshot(f)
+    cfg = global_config(f)
+    before = FL.fleet_status(snap, f.device_thresholds, cfg, as_of).select(
+        "device_id", F.col("status").alias("_before"))
+    after = FL.fleet_status(snap, edited_th, cfg, as_of)
     return after.join(before, "device_id", "left").select(
         "device_id", "status", "health", "connection",
         (~F.col("status").eqNullSafe(F.col("_before"))).alias("changed"))

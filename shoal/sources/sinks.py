@@ -15,6 +15,7 @@ import uuid
 import zipfile
 from xml.sax.saxutils import escape
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,6 +62,22 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a frame that is read more than once.
+
+    With a checkpoint folder configured the frame is written there once
+    (``checkpoint``), so later reads neither recompute it nor depend on lost
+    executors; without one it is returned as it is and recomputed per read.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    # Kept while the checkpoint is written, so the frame is computed once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
 def _col_name(i: int) -> str:
     s = ""
     i += 1
