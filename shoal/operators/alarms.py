@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoal.functions.params import seconds_between
 from shoal.operators import fleet as FL
 from shoal.operators.series import series_positions, time_bucket
+from shoal.sources.sinks import materialize
 
 SERIES = ["device_id", "sensor"]
 
@@ -54,7 +55,7 @@ def alarm_episodes(graded: DataFrame) -> DataFrame:
     ``start_ts, end_ts, readings, min_value, max_value, duration_s``.
     """
     order = [F.col("ts"), F.col("record_id"), F.col("source"), F.col("seq")]
-    base = graded.withColumn("_bucket", time_bucket(F.col("ts")))
+    base = materialize(graded.withColumn("_bucket", time_bucket(F.col("ts"))))
     everything, _ = series_positions(base, SERIES, order, "_bucket")
     critical = everything.filter(F.col("severity") == 2).select(
         *SERIES, "ts", "record_id", "source", "seq", "value", "_bucket", F.col("_pos").alias("_all_pos"))
