@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reference_model import load, num, registry, thresholds
+from row_model import load, num, registry, thresholds
 from shoal.operators import config as C
 from shoal.plans import config as cfg
 from shoal.plans import exports as exp
@@ -36,6 +36,7 @@ def test_normalize_thresholds_matches_model(spark, data_root):
 
 
 def test_validations(spark):
+    # Change requests made up for the test, one per rule.
     edits = spark.createDataFrame(
         [(1, 1, " PH ", "pH", "", 0.0, 14.0, 6.5, 8.5), (2, 1, "x", "X", None, 0.0, 1.0, 0.0, 1.0),
          (3, 2, "y", "Y", "u", 0.0, 10.0, 0.0, 1.0), (4, 2, "z", "Z", "u", 5.0, 10.0, 4.0, 6.0)],
@@ -98,6 +99,7 @@ def test_upsert_devices_simulated(spark, data_root):
 
 
 def test_overlay_keeps_other_fields(spark):
+    # Registry documents and edits made up for the test.
     regs = spark.createDataFrame(
         [("main", 0, "a", '{"_id": "a", "alias": "A", "estado": "activo", "n": 1.50}'),
          ("partner", 1, "b", '{"_id": "b", "nombre": "B"}')],

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import raw_frame
-from reference_model import fleet_status as model_status
-from reference_model import normalize, registry
+from row_model import fleet_status as model_status
+from row_model import normalize, registry
 from shoal.operators import fleet as FL
 from shoal.plans import status as st
 from shoal.plans.context import Fleet

@@ -6,7 +6,7 @@ import statistics
 import pyarrow.parquet as pq
 import pytest
 
-from reference_model import normalize, registry
+from row_model import normalize, registry
 from shoal.plans import history as hist
 from shoal.plans import registry as reg
 from shoal.plans import trends as tr

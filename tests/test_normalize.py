@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import raw_frame
-from reference_model import normalize
+from row_model import normalize
 from shoal.operators.normalize import coerce_sensor_values, normalize_telemetry, parse_timestamps
 
 # Documents made up for the test, covering both dialects and odd shapes.

@@ -6,7 +6,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from reference_model import canonical, load, local_ts, normalize, registry, time_parts
+from row_model import canonical, load, local_ts, normalize, registry, time_parts
 from shoal.plans import history as hist
 from shoal.plans import registry as reg
 from shoal.plans import status as st
@@ -33,10 +33,16 @@ def model(data_root):
 
 
 def newest(rows, k):
-    key = lambda r: (r["ts"] is not None, r["ts"] or dt.datetime.min, r["record_id"], r["seq"])
+    def key(r):
+        return r["ts"] is not None, r["ts"] or dt.datetime.min, r["record_id"], r["seq"]
+
     return sorted(rows, key=key, reverse=True)[:k]
 
 
+def json_number(x):
+    return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+
+
 def test_silent_devices(spark, model):
     recent = set()
     for source in ("main", "partner"):
@@ -108,10 +114,9 @@ def test_extract_paths(spark, model):
         s = d.get("sensors") if isinstance(d.get("sensors"), dict) else {}
         dd = d.get("datos") if isinstance(d.get("datos"), dict) else {}
         ph = dd.get("ph") if isinstance(dd.get("ph"), dict) else {}
-        num = lambda x: float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
         dev = d.get("device_id") if isinstance(d.get("device_id"), str) else None
-        expected.setdefault(r["seq"], set()).add((p[1] if p else None, dev, num(s.get("temperature")),
-                                                  num(ph.get("value"))))
+        expected.setdefault(r["seq"], set()).add((p[1] if p else None, dev, json_number(s.get("temperature")),
+                                                  json_number(ph.get("value"))))
     got = exp.extract_paths(spark, model["root"]).collect()
     for r in got:
         t = r["temperatura"]
