@@ -187,13 +187,16 @@ def normalize_thresholds(raw_registry: DataFrame) -> DataFrame:
         F.when(obj, F.lit(None).cast("string"))
         .otherwise(F.regexp_extract(F.col("key"), r"^(.*)_([^_]*)$", 2)).alias("param"),
     )
+    # Every step below groups by device first, so one hash partitioning on the
+    # device id serves all of them without further shuffles.
+    events = events.repartition("device_id")
     # Events after the last whole-record replacement are the ones that count.
     w = Window.partitionBy("device_id", "sensor")
     live = events.withColumn(
         "_base", F.max(F.when(F.col("is_obj"), F.col("pos"))).over(w)
     ).filter(F.col("_base").isNull() | (F.col("pos") >= F.col("_base")))
 
-    # The replacing object's own fields, as (param, text, pos) entries, so that
+    # The replacing object's own fields, as (param, value, pos) entries, so that
     # later flat keys overwrite them by position.
     obj_entries = F.when(
         F.col("is_obj"),
@@ -203,33 +206,24 @@ def normalize_thresholds(raw_registry: DataFrame) -> DataFrame:
         ),
     ).otherwise(F.array(F.struct(F.col("param").alias("param"), F.col("value").alias("value"))))
     params = live.select(
-        "device_id", "sensor", "pos", "is_obj", F.explode_outer(obj_entries).alias("kv")
-    ).select(
-        "device_id", "sensor", "pos", "is_obj", F.col("kv.param").alias("param"), F.col("kv.value").alias("value")
-    )
-    # Last write per parameter wins.
+        "device_id", "sensor", "pos", F.explode_outer(obj_entries).alias("kv")
+    ).select("device_id", "sensor", "pos", F.col("kv.param").alias("param"), F.col("kv.value").alias("value"))
+    # Last write per parameter wins; an empty record keeps one row with no parameter.
     wp = Window.partitionBy("device_id", "sensor", "param").orderBy(F.col("pos").desc())
-    last = params.filter(F.col("param").isNotNull()).withColumn("_rn", F.row_number().over(wp)).filter("_rn = 1")
-    agg = [
-        F.max(F.when(F.col("param") == F.lit(f), bound_value(F.col("value")))).alias(f) for f in BOUND_FIELDS
-    ]
-    extra_entries = F.collect_list(
-        F.when(~F.col("param").isin(*BOUND_FIELDS),
-               F.struct(F.col("param").alias("key"),
-                        F.when(is_string(F.col("value")),
-                               F.call_function("try_variant_get", F.col("value"), F.lit("$"), F.lit("string")))
-                        .otherwise(F.to_json(F.col("value"))).alias("value")))
-    )
-    fields = last.groupBy("device_id", "sensor").agg(*agg, F.map_from_entries(extra_entries).alias("extra"),
-                                                     F.count(F.lit(1)).alias("_n"))
-    keys = params.select("device_id", "sensor").distinct()
-    return (
-        keys.join(fields, ["device_id", "sensor"], "left")
-        .select(
-            "device_id",
-            "sensor",
-            *BOUND_FIELDS,
-            F.coalesce(F.col("extra"), F.create_map().cast("map<string,string>")).alias("extra"),
-            (F.coalesce(F.col("_n"), F.lit(0)) == 0).alias("is_empty"),
-        )
+    ranked = params.withColumn("_last", F.col("param").isNotNull() & (F.row_number().over(wp) == 1))
+    last = F.col("_last")
+    text = F.when(is_string(F.col("value")), F.call_function("try_variant_get", F.col("value"), F.lit("$"),
+                                                             F.lit("string"))).otherwise(F.to_json(F.col("value")))
+    agg = [F.max(F.when(last & (F.col("param") == F.lit(f)), bound_value(F.col("value")))).alias(f)
+           for f in BOUND_FIELDS]
+    extra = F.collect_list(F.when(last & ~F.col("param").isin(*BOUND_FIELDS),
+                                  F.struct(F.col("param").alias("key"), text.alias("value"))))
+    return ranked.groupBy("device_id", "sensor").agg(
+        *agg, F.map_from_entries(extra).alias("extra"), F.count_if(last).alias("_n")
+    ).select(
+        "device_id",
+        "sensor",
+        *BOUND_FIELDS,
+        F.coalesce(F.col("extra"), F.create_map().cast("map<string,string>")).alias("extra"),
+        (F.col("_n") == 0).alias("is_empty"),
     )
