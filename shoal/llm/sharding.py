@@ -3,8 +3,8 @@
 Documents are linked by the hubs they share, such as one text. In every round
 each hub counts its documents by shard, and a document asks to go where most of
 its neighbours are. Requests are granted within quotas: what a shard has room
-for and what it gives away itself. At the end single documents, those without
-links first, even the shards out to one row.
+for and what it gives away itself. Documents without links then fill the shards
+up, which makes them even to one row.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from shoal.sources.tables import read_table
 
 SHARDS = 16
 ROUNDS = 6
-SLACK = 0.02
 
 
 def _at(values: list[int | float], index: Column) -> Column:
@@ -68,40 +67,38 @@ def shard(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) to ``nodes``.
 
     ``nodes`` has one row for each unique long ``node``; ``links`` has rows of
-    ``node, hub``. The shards' numbers of rows differ by one at most. Nodes
-    without links go where there is room. An empty table gives an empty result.
+    ``node, hub``. The shards' numbers of rows differ by one at most. Only
+    linked nodes move in rounds; the others fill the shards up at the end. An
+    empty table gives an empty result.
     """
-    state = saved(nodes.select("node", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")), "shards")
-    loads = _loads(state, shards)
-    room = sum(loads) / shards * (1 + SLACK) + 1
+    state = saved(links.select("node").distinct().withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")), "shards")
+    loads, total = _loads(state, shards), nodes.count()
+    room = total / shards
     for k in range(rounds):
         requests = saved(_requests(state, links, loads, room), "requests")
+        if requests.isEmpty():
+            break
         moves = _granted(requests, loads, room, k)
         state = saved(state.join(moves, "node", "left").select("node", F.coalesce("wish", "shard").cast("int").alias("shard")), "shards")
-        before, loads = loads, _loads(state, shards)
-        if before == loads and requests.isEmpty():
-            break
-
-    linked = links.select("node").distinct().withColumn("linked", F.lit(1))
-    ranked = saved(state.join(linked, "node", "left").fillna(0, "linked"), "linked")
-    single = {r["shard"]: r["count"] for r in ranked.where("linked = 0").groupBy("shard").count().collect()}
-    placed = numbered(ranked, ["shard", "linked"], F.xxhash64("node", F.lit(-1)), "number", ["node"])
+        loads = _loads(state, shards)
 
-    # Each shard gives its surplus from the front, unlinked rows first; the others take it in turn.
-    size, more = divmod(sum(loads), shards)
+    # Unlinked nodes wait in one place more. It gives all its rows, a shard gives what it has too many.
+    everywhere = saved(nodes.select("node").join(state, "node", "left").fillna(shards, "shard"), "linked")
+    size, more = divmod(total, shards)
     largest = sorted(range(shards), key=lambda s: -loads[s])[:more]
     goal = [size + (s in largest) for s in range(shards)]
-    surplus = [max(0, n - g) for n, g in zip(loads, goal)]
-    lack = [max(0, g - n) for n, g in zip(loads, goal)]
-    given, taken = [0, *accumulate(surplus)], [0, *accumulate(lack)]
-    front = F.col("number") + F.when(F.col("linked") == 1, _at([single.get(s, 0) for s in range(shards)], F.col("shard"))).otherwise(0)
-    turn = F.when(F.col("front") < _at(surplus, F.col("shard")), F.col("front") + _at(given[:-1], F.col("shard")))
-    goes = sum((F.col("turn") >= t).cast("int") for t in taken[1:-1]) if shards > 1 else F.lit(0)
-    final = placed.withColumn("front", front).withColumn("turn", turn).withColumn("goes", goes).select(
-        "node",
-        F.coalesce("goes", "shard").cast("int").alias("shard"),
-        F.when(F.col("turn").isNull(), F.col("front") - _at(surplus, F.col("shard")))
-        .otherwise(F.col("turn") - _at(taken[:-1], F.col("goes")) + _at(loads, F.col("goes"))).cast("long").alias("slot"))
+    surplus = [max(0, n - g) for n, g in zip(loads, goal)] + [total - sum(loads)]
+    given = [0, *accumulate(surplus)]
+    taken = [0, *accumulate(max(0, g - n) for n, g in zip(loads, goal))]
+    number, shard = F.col("number"), F.col("shard")
+    turn = F.when(number < _at(surplus, shard), number + _at(given, shard))
+    goes = sum(((F.col("turn") >= t).cast("int") for t in taken[1:-1]), F.lit(0))
+    final = numbered(everywhere, ["shard"], F.xxhash64("node", F.lit(-1)), "number", ["node"]).withColumn("turn", turn).withColumn(
+        "goes", F.when(F.col("turn").isNotNull(), goes)).select(
+        F.col("node"), F.coalesce("goes", shard).cast("int").alias("shard"),
+        F.when(F.col("goes").isNull(), number - _at(surplus, shard))
+        .otherwise(F.col("turn") - _at(taken, F.col("goes")) + _at([min(n, g) for n, g in zip(loads, goal)], F.col("goes")))
+        .cast("long").alias("slot"))
     return nodes.join(final, "node")
 
 
