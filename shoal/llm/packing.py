@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoal.llm.frames import numbered, saved
-from shoal.llm.tokens import Encoder, slices, vocabulary
+from shoal.llm.tokens import encoder, slices, vocabulary
 from shoal.sources.tables import read_table
 
 CAPACITY = 2048
@@ -153,7 +154,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
                 [*(batch.column(c) for c in columns), pa.array(run[:, 2] + ahead // each),
                  pa.array(run[:, 4] + ahead % each * length)], [*columns, "sequence_id", "offset"])
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return ranked.mapInArrow(place, schema) if len(runs) else ranked.select(
         *columns, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
@@ -175,10 +176,10 @@ def token_pieces(
               ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32()))] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary_json)
+        encode = encoder(vocabulary_json).encode
         for batch in batches:
             for start, stop in slices(batch.column("text")):
-                ids, begins = encoder.encode(batch.column("text").slice(start, stop - start))
+                ids, begins = encode(batch.column("text").slice(start, stop - start))
                 n = np.diff(begins) + 1
                 ids = np.insert(ids, begins[1:], END_OF_TEXT).astype("<u4")
                 ends = np.cumsum(n)

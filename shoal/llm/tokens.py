@@ -7,7 +7,9 @@ batch is encoded once and the ids of the texts are gathered from there.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 SLICE_BYTES = 4 << 20
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
+ENCODED_AT_ONCE = 2000
 
 
 def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -50,23 +53,48 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, codes: n
     return values[np.repeat(starts[codes] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def parts_of(word: str) -> tuple[str, str]:
+    """A word as two strings whose ids, one after the other, are those of the word.
+
+    The vocabulary folds case and never joins letters with the punctuation
+    after them, so "Tank," needs no entry beside "tank" and ",".
+    """
+    if "A" <= word[0] <= "Z":
+        word = word[0].lower() + word[1:]
+    stem = word.rstrip(".,;:!?")
+    if stem and stem[-1].isalpha() and "<|" not in word:
+        return stem, word[len(stem) :]
+    return word, ""
+
+
 class Encoder:
-    """Encodes texts with one vocabulary and remembers frequent words."""
+    """Encodes texts with one vocabulary and remembers the words it has seen lately."""
 
     def __init__(self, vocabulary_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already has a task for every core
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's ids begin (and the last one's end)."""
         words, codes, starts = words_of(texts)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        ids = [self.known[w] for w in words]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
-        out = gather(flat, np.cumsum(lengths) - lengths, lengths, codes)
-        ends = np.concatenate([[0], np.cumsum(lengths[codes])])
-        return out, ends[starts]
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+            known[""] = b""
+        parts = [parts_of(w) if w else ("", "") for w in words]
+        new = [w for w in {p for pair in parts for p in pair} if w not in known]
+        for i in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[i : i + ENCODED_AT_ONCE]
+            for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = array("I", e.ids).tobytes()
+        ids = [known[stem] + known[tail] for stem, tail in parts]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        out = gather(np.frombuffer(b"".join(ids), np.uint32), np.cumsum(lengths) - lengths, lengths, codes)
+        return out, np.concatenate([[0], np.cumsum(lengths[codes])])[starts]
+
+
+@lru_cache(maxsize=1)
+def encoder(vocabulary_json: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(vocabulary_json)
