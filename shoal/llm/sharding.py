@@ -34,6 +34,8 @@ def _loads(nodes: DataFrame, shards: int) -> list[int]:
 def _requests(nodes: DataFrame, links: DataFrame, loads: list[int], room: float) -> DataFrame:
     """Documents that have more neighbours in another shard than in their own: ``node, shard, wish``."""
     shards = range(len(loads))
+    if min(loads) >= room:
+        return nodes.where("false").select("node", "shard", F.col("shard").alias("wish"))
     placed = links.join(nodes.select("node", "shard"), "node")
     hubs = placed.groupBy(F.col("hub").alias("_hub")).agg(*[F.count(F.when(F.col("shard") == s, 1)).alias(f"n{s}") for s in shards])
     met = placed.join(hubs, F.col("hub") == F.col("_hub"))

@@ -43,7 +43,11 @@ def words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = parts.flatten().dictionary_encode()
     starts = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False), starts
+    words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
+    if "" in words:  # what stands before leading and after trailing white space
+        real = codes != words.index("")
+        codes, starts = codes[real], np.concatenate([[0], np.cumsum(real)])[starts]
+    return words, codes, starts
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
