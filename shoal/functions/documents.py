@@ -36,7 +36,18 @@ REGISTRY_RAW_SCHEMA = "umbrales variant, thresholds variant"
 
 
 def parse_telemetry_doc(doc: Column) -> Column:
-    return F.from_json(doc, TELEMETRY_DOC_SCHEMA, {"mode": "PERMISSIVE"})
+    """The fields of a telemetry document; null when it is no JSON object.
+
+    A document cut off inside a nested value still gives the fields before the
+    cut, so a document with a parse error counts only if it can be read to its
+    end. The lambda binds the parsed value, which is then computed once.
+    """
+    parsed = F.from_json(doc, TELEMETRY_DOC_SCHEMA, {"mode": "PERMISSIVE"})
+    whole = F.transform(
+        F.array(parsed),
+        lambda p: F.when(p["_corrupt_record"].isNull() | F.json_object_keys(p["_corrupt_record"]).isNotNull(), p),
+    )
+    return F.get(whole, F.lit(0))
 
 
 def parse_registry_doc(doc: Column) -> Column:
@@ -90,18 +101,9 @@ def nonempty(c: Column) -> Column:
 
 
 def is_json_object_doc(parsed: Column) -> Column:
-    """True when the document parsed as a JSON object.
-
-    A truncated document, a JSON list or a scalar parses to all-null fields with
-    the text in ``_corrupt_record``; an object whose payload field has the wrong
-    shape keeps its other fields.
-    """
-    fields = ["_id", "device_id", "dispositivo_id", "metadata", "timestamp", "location",
-              "ubicacion", "sensors", "datos", "alerts"]
-    any_field = F.lit(False)
-    for f in fields:
-        any_field = any_field | parsed[f].isNotNull()
-    return parsed["_corrupt_record"].isNull() | any_field
+    """True when :func:`parse_telemetry_doc` found a JSON object; one whose payload
+    field has the wrong shape counts and keeps its other fields."""
+    return parsed.isNotNull()
 
 
 def dict_entries(m: Column) -> Column:

@@ -220,7 +220,7 @@ def upsert_devices(
         F.lit("alias"), F.when(F.col("_a").isNotNull(), json_text(F.col("_a"))),
         F.lit("location"), F.when(F.col("_l").isNotNull(), json_text(F.col("_l"))),
     )
-    new_doc = F.when(edited, _overlay_json(base_doc, changes)).otherwise(F.col("doc"))
+    new_doc = F.when(edited, _overlay_json(base_doc, changes)).otherwise(base_doc)
     registry = j.select("source", rank.alias("source_rank"), F.col("device_id").alias("device_key"),
                         new_doc.alias("doc"))
     return outcomes, registry
@@ -241,7 +241,7 @@ def _overlay_json(doc: Column, changes: Column) -> Column:
         lambda k, v: F.when(
             F.call_function("schema_of_variant", F.element_at(typed, k)) == F.lit("STRING"),
             F.to_json(F.element_at(typed, k)),
-        ).otherwise(v),
+        ).otherwise(F.coalesce(v, F.lit("null"))),
     )
     given = F.map_filter(changes, lambda k, v: v.isNotNull())
     kept = F.map_filter(as_json, lambda k, v: ~F.array_contains(F.map_keys(given), k))
@@ -269,7 +269,7 @@ def upsert_device_thresholds(
     the last accepted edit (requested_at, then edit_id) wins. Its record copies
     the device's current record for that sensor, else the global record, else
     nothing; then the four bounds come from the edit and the label is the
-    sensor's display name.
+    sensor's display name. ``extra`` holds the record's label and other fields.
 
     ``routed`` holds ``edit_id, outcome`` as :func:`route_edits` gives them.
     Returns ``(records, rejected)``, the second with a reason per skipped edit.
@@ -295,15 +295,17 @@ def upsert_device_thresholds(
             "device_id", F.col("sensor").alias("_orig"), F.lower("sensor").alias("_key"),
             F.col("min").alias("_d_min"), F.col("max").alias("_d_max"),
             F.col("optimal_min").alias("_d_omin"), F.col("optimal_max").alias("_d_omax"),
+            F.col("extra").alias("_d_extra"),
         )
         .withColumn("_rn", F.row_number().over(w))
         .filter("_rn = 1")
         .select(F.col("device_id"), F.col("_key").alias("sensor"), F.lit(True).alias("_dev"),
-                "_d_min", "_d_max", "_d_omin", "_d_omax")
+                "_d_min", "_d_max", "_d_omin", "_d_omax", "_d_extra")
     )
     glob = sensor_config.select(
         "sensor", F.col("min").alias("_g_min"), F.col("max").alias("_g_max"),
         F.col("optimal_min").alias("_g_omin"), F.col("optimal_max").alias("_g_omax"),
+        F.create_map(F.lit("unit"), F.col("unit")).alias("_g_extra"),
     )
     j = last.join(dev, ["device_id", "sensor"], "left").join(glob, "sensor", "left")
     from_dev = F.coalesce(F.col("_dev"), F.lit(False))
@@ -311,14 +313,17 @@ def upsert_device_thresholds(
     def pick(d: str, g: str) -> Column:
         return F.when(from_dev, F.col(d)).otherwise(F.col(g))
 
+    label = format_sensor_name(F.col("sensor"))
+    copied = F.coalesce(pick("_d_extra", "_g_extra"), F.create_map().cast("map<string,string>"))
     records = j.select(
         "device_id", "sensor", "edit_id",
-        format_sensor_name(F.col("sensor")).alias("label"),
+        label.alias("label"),
         *DEVICE_BOUNDS,
         pick("_d_min", "_g_min").alias("min"),
         pick("_d_max", "_g_max").alias("max"),
         pick("_d_omin", "_g_omin").alias("optimal_min"),
         pick("_d_omax", "_g_omax").alias("optimal_max"),
+        F.map_concat(F.map_filter(copied, lambda k, v: k != F.lit("label")), F.create_map(F.lit("label"), label)).alias("extra"),
     )
     return records, rejected
 
@@ -330,7 +335,7 @@ def apply_threshold_records(device_thresholds: DataFrame, records: DataFrame) ->
         edited, ["device_id", "_key"], "left_anti").drop("_key")
     new = records.select(
         "device_id", "sensor", "min", "max", "optimal_min", "optimal_max", "critical_min", "critical_max",
-        "min_value", "max_value", F.create_map(F.lit("label"), F.col("label")).alias("extra"),
+        "min_value", "max_value", "extra",
         F.lit(False).alias("is_empty"),
     )
     return kept.unionByName(new.select(*kept.columns))

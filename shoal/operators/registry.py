@@ -113,7 +113,7 @@ def _threshold_entries(doc: Column, field: str) -> Column:
                 e["key"].alias("key"),
                 e["value"].alias("value"),
                 F.when(is_string(e["value"]), F.to_json(e["value"]))
-                .otherwise(F.element_at(texts, e["key"])).alias("value_json"),
+                .otherwise(F.coalesce(F.element_at(texts, e["key"]), F.lit("null"))).alias("value_json"),
             ),
         ),
         F.array().cast("array<struct<key:string,value:variant,value_json:string>>"),

@@ -113,4 +113,4 @@ def upsert_device_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     records, rejected = threshold_edit_records(f)
     write_version(C.apply_threshold_records(f.device_thresholds, records), spark, "device_thresholds")
     write_version(rejected, spark, "device_thresholds_rejected")
-    return records
+    return records.drop("extra")

@@ -224,8 +224,13 @@ def stream_offline(spark: SparkSession, base_dir: str, timeout_s: float = FL.DEF
 
 
 def current_silences(alarms: DataFrame) -> DataFrame:
-    """Devices silent now: each device's latest alarm row, when it is an alarm."""
-    latest = alarms.groupBy("device_id").agg(F.max_by(F.struct("last_ts", "silent_since"), "last_ts").alias("_a"))
+    """Devices silent now: each device's latest alarm row, when it is an alarm.
+
+    A device that spoke once between two silences has a clearing row and an
+    alarm with the same ``last_ts``; the alarm came after it.
+    """
+    order = F.struct("last_ts", F.col("silent_since").isNotNull())
+    latest = alarms.groupBy("device_id").agg(F.max_by(F.struct("last_ts", "silent_since"), order).alias("_a"))
     return latest.select("device_id", "_a.last_ts", "_a.silent_since").filter(F.col("silent_since").isNotNull())
 
 
