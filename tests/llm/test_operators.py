@@ -74,6 +74,28 @@ def test_near_copies(docs, empty):
     assert drop_near_copies(empty).count() == 0
 
 
+def test_near_copies_of_loosely_similar_texts(spark):
+    """Edited copies of one made-up text, many of them just above or below the threshold, against all pairs."""
+    rng = random.Random(4)
+    base = [f"w{rng.randrange(5000)}" for _ in range(400)]
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for _ in range(i // 4):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    found = find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group))
+
+
 def test_repeats(spark, empty):
     # Made up for the test: one passage in three places, twice in one text.
     passage = "".join(RNG.choice("abcdefgh ") for _ in range(300))
