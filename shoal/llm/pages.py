@@ -24,6 +24,7 @@ from shoal.sources.tables import read_table
 
 CONTENT_SHARE = 0.9
 LEAST_IMPORTANCE = 0.3
+HOST_PARTS = 16
 
 # Elements that start a block of text of their own.
 BLOCKS = frozenset(
@@ -143,7 +144,10 @@ def main_text(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
     given = pages.select("page_id", "url", "html", host.alias("host"))
     nodes = saved(given.select("host", "html").mapInPandas(_nodes, "host string, way string, text long, style long"), "nodes")
     frame = importance(nodes).where(F.col("importance") < least).groupBy("host").agg(F.collect_list("way").alias("frame"))
-    return given.join(frame, "host", "left").select("page_id", "url", "html", "frame").mapInPandas(
+    # A host may hold most pages: each part of them meets its own copy of the host's few frame nodes.
+    parts = frame.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    dealt = given.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    return dealt.join(parts, ["host", "part"], "left").select("page_id", "url", "html", "frame").mapInPandas(
         _texts, "page_id long, url string, text string")
 
 
