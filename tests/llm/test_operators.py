@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoal.llm import near_copies as near_copies_module
 from shoal.llm.exact_copies import drop_copies, find_copies
 from shoal.llm.languages import fit_languages, identify_languages
 from shoal.llm.mixing import mix, take_mix
@@ -74,7 +75,8 @@ def test_near_copies(docs, empty):
     assert drop_near_copies(empty).count() == 0
 
 
-def test_near_copies_of_loosely_similar_texts(spark):
+@pytest.mark.parametrize("block", [near_copies_module.BLOCK_SHINGLES, 4000])
+def test_near_copies_of_loosely_similar_texts(spark, monkeypatch, block):
     """Edited copies of one made-up text, many of them just above or below the threshold, against all pairs."""
     rng = random.Random(4)
     base = [f"w{rng.randrange(5000)}" for _ in range(400)]
@@ -85,15 +87,19 @@ def test_near_copies_of_loosely_similar_texts(spark):
             words[rng.randrange(len(words))] = f"x{rng.randrange(10**9)}"
         texts.append(" ".join(words))
     sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), [set() for _ in texts]
     for a in range(len(texts)):
         for b in range(a):
             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                links[a].add(texts[b])
+                links[b].add(texts[a])
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
     assert 1 < len(set(group)) < len(texts)
+    monkeypatch.setattr(near_copies_module, "BLOCK_SHINGLES", block)
     found = find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group))
+    assert {r.doc_id: r.links for r in found} == {i: len(others - {texts[i]}) for i, others in enumerate(links)}
 
 
 def test_repeats(spark, empty):
