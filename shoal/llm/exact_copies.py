@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.frames import saved, with_row_id
+from shoal.llm.frames import SAVED_ID, saved, saved_id, with_row_id, with_saved_id
 from shoal.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -45,11 +45,11 @@ def find_copies(
     the one with the smallest id (null ids last), then the first such row, so
     exactly one row of each group is kept, repeated rows included. Null and
     empty texts are equal. ``digests`` are columns computed from the
-    normalised text while it is read. ``row_id`` is what ``with_row_id`` gives
-    to the same table. Other columns of ``docs`` are not looked at.
+    normalised text while it is read. ``row_id`` is the saved one if
+    ``docs`` has it. Other columns of ``docs`` are not looked at.
     """
     digests = digests or {}
-    rows = with_row_id(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "row_id")
+    rows = with_row_id(docs.select(*saved_id(docs), F.col(id_col).alias("id"), F.col(text_col).alias("text")), "row_id")
     recipes = saved(
         rows.withColumn("norm", without(F.col("text"), ignore))
         .withColumn("chunks", F.regexp_extract_all("norm", F.lit(CHUNK), F.lit(0)))
@@ -74,8 +74,9 @@ def find_copies(
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
-    kept = find_copies(docs, id_col, text_col).where("kept").select(F.col("row_id").alias("_row_id"))
-    return with_row_id(docs, "_row_id").join(kept, "_row_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = with_saved_id(docs)
+    kept = find_copies(rows, id_col, text_col).where("kept").select(F.col("row_id").alias(SAVED_ID))
+    return rows.join(kept, SAVED_ID, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER_BITS = 12
+SAVED_ID = "_saved_row_id"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -34,10 +35,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_id(df: DataFrame, name: str) -> DataFrame:
-    """Add a unique row id that stays the same whenever the same table is read again."""
+    """Add a unique row id, or take the one that ``with_saved_id`` gave.
+
+    A new id depends on how the scan is split, so it may name another row when
+    the table is read again: only what is saved with it may be joined by it.
+    """
+    if SAVED_ID in df.columns:
+        return df.withColumnRenamed(SAVED_ID, name)
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def with_saved_id(df: DataFrame) -> DataFrame:
+    """``df`` saved once with a unique row id in ``SAVED_ID``, which names the same row in every later read."""
+    return df if SAVED_ID in df.columns else saved(with_row_id(df, SAVED_ID), "rows")
+
+
+def saved_id(df: DataFrame) -> list[str]:
+    """The column of the saved row id, if ``df`` has one."""
+    return [SAVED_ID] if SAVED_ID in df.columns else []
+
+
 def numbered(df: DataFrame, keys: list[str], order: Column, name: str, ties: list[str]) -> DataFrame:
     """Number the rows of each key from 0 in the order of ``order``, a 64-bit hash.
 

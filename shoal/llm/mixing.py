@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoal.llm.frames import saved, with_row_id
+from shoal.llm.frames import SAVED_ID, saved, saved_id, with_row_id, with_saved_id
 from shoal.sources.tables import read_table
 
 BLOCK_ROWS = 4000
@@ -112,7 +112,8 @@ def mix(
     the others and add nothing. A source without words gives each row once.
     Repeated rows are drawn one by one. The same table gives the same mix.
     """
-    read = with_row_id(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")), "row_id")
+    columns = [F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")]
+    read = with_row_id(docs.select(*saved_id(docs), *columns), "row_id")
     units = saved(read.select("row_id", "doc_id", "source", words(F.col("text")).alias("size"),
                               F.xxhash64("doc_id", "text").alias("order")), "units")
     sources = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
@@ -149,6 +150,7 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, all columns as they were."""
-    drawn = mix(docs).where("copies > 0").select(F.col("row_id").alias("_row_id"), F.col("copies").alias("_copies"))
-    taken = with_row_id(docs, "_row_id").join(drawn, "_row_id")
+    rows = with_saved_id(docs)
+    drawn = mix(rows).where("copies > 0").select(F.col("row_id").alias(SAVED_ID), F.col("copies").alias("_copies"))
+    taken = rows.join(drawn, SAVED_ID)
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.frames import saved, with_row_id
+from shoal.llm.frames import saved, with_row_id, with_saved_id
 from shoal.llm.tokens import slices
 from shoal.sources.tables import read_table
 
@@ -185,7 +185,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``kept`` is the rest as bytes, since a cut may fall within a character.
     Null and empty texts have no bytes; matches never cross two texts.
     """
-    rows = with_row_id(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("data")), "row_id")
+    columns = [F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("data")]
+    rows = with_row_id(with_saved_id(docs.select(*columns)), "row_id")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

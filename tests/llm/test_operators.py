@@ -65,6 +65,24 @@ def test_exact_copies(docs, empty):
     assert drop_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("drop", [drop_copies, take_mix])
+def test_rows_stay_the_same_when_scans_are_split_anew(spark, tmp_path, drop):
+    """Files are read in other groups once the result is asked for, as after a change of cores."""
+    for i in range(6):
+        rows = [(j, f"text {j % 5 if i else j}", "s") for j in range(i * 10, i * 10 + 3 + i)]
+        spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.mode("append").parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    asked = drop(table)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    expected = sorted(r.doc_id for r in asked.collect())
+    spark.conf.set("spark.sql.files.openCostInBytes", "1g")
+    try:
+        again = sorted(r.doc_id for r in asked.select("*").collect())
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert again == expected
+
+
 def test_near_copies(docs, empty):
     found = {r.doc_id: r for r in find_near_copies(docs).collect()}
     assert found[14].class_id == found[1].class_id and found[12].class_id == found[13].class_id == found[0].class_id
