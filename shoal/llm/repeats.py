@@ -8,12 +8,14 @@ and windows that could be equal are brought together by their anchor.
 There the suffixes of the distinct pieces are put in order by doubling ranks up
 to 200 bytes. Among neighbours in that order that share 200 bytes, the previous
 and the next position tell for each window whether it occurred earlier and
-whether it occurs again.
+whether it occurs again. Anchors with very many different pieces are left out of
+this: their windows are counted one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -111,6 +113,27 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
 
 
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every window of the pieces by itself; 128 bits stand for its bytes."""
+    for batch in batches:
+        for row, data, some in zip(batch["row_id"], batch["data"], batch["pieces"]):
+            yield pd.DataFrame(
+                [(blake2b(data[at : at + LENGTH], digest_size=16).digest(), row, at, p["h"], p["g"], at - p["first"])
+                 for p in some for at in range(p["first"], p["first"] + p["n"])],
+                columns=["digest", "row_id", "place", "h", "g", "skip"])
+
+
+def repeated_windows(windows: DataFrame, keep_first: bool) -> DataFrame:
+    """The ``windows`` that others equal, as ``h, g, skip, k``; with ``keep_first`` without the first of each.
+
+    Equal windows are counted before they move, so no task holds all of them.
+    """
+    place = F.struct("row_id", "place")
+    equal = windows.groupBy("digest").agg(F.count(F.lit(1)).alias("c"), F.min(place).alias("earliest")).where("c > 1")
+    found = windows.join(equal, "digest")
+    return (found.where(place != F.col("earliest")) if keep_first else found).select("h", "g", "skip", F.lit(1).cast("long").alias("k"))
+
+
 def find_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     """The parts of each text, as bytes, that strings of 200 bytes repeat: ``row_id, runs`` of first windows and their number.
 
@@ -131,43 +154,41 @@ def find_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     places = saved(found.join(twice, "h"), "places")
     # Equal pieces are looked at once, at their first place.
     pieces = saved(places.groupBy("h", "g", "n").agg(F.min(F.struct("row_id", "first")).alias("at"), F.count(F.lit(1)).alias("copies")), "pieces")
-    crowded = pieces.groupBy("h").agg(F.count(F.lit(1)).alias("c")).withColumn("crowded", F.col("c") > PIECES).select("h", "crowded")
-    groups = max(1, pieces.count() // PIECES)
-    wanted = pieces.join(crowded, "h").groupBy("at.row_id").agg(
-        F.collect_list(F.struct("at.first", "n", "h", "g", "crowded")).alias("pieces"))
+    crowded = saved(pieces.groupBy("h").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > PIECES).select("h"), "crowded")
+    groups = max(1, pieces.count() // max(1, PIECES))
+
+    def with_data(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("at.row_id").agg(F.collect_list(F.struct("at.first", "n", "h", "g")).alias("pieces"))
+        return docs.select("row_id", "data").join(wanted, "row_id")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, data, some in zip(batch["row_id"], batch["data"], batch["pieces"]):
-                out = []
-                for p in some:
-                    if p["crowded"]:  # each window by itself, brought together by all its bytes
-                        for k in range(p["n"]):
-                            text = data[p["first"] + k : p["first"] + k + LENGTH]
-                            out.append((int(pd.util.hash_array(np.array([text], object), categorize=False)[0] % groups), row, p["first"], k, 1, p["h"], p["g"], text))
-                    else:
-                        text = data[p["first"] : p["first"] + p["n"] - 1 + LENGTH]
-                        out.append((p["h"] % groups, row, p["first"], 0, p["n"], p["h"], p["g"], text))
-                yield pd.DataFrame(out, columns=["part", "row_id", "first", "skip", "n", "h", "g", "data"])
+            yield pd.DataFrame(
+                [(p["h"] % groups, row, p["first"], p["n"], p["h"], p["g"], data[p["first"] : p["first"] + p["n"] - 1 + LENGTH])
+                 for row, data, some in zip(batch["row_id"], batch["data"], batch["pieces"]) for p in some],
+                columns=["part", "row_id", "first", "n", "h", "g", "data"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         data, starts = _bytes(pa.array(rows["data"], pa.binary()))
         n = rows["n"].to_numpy()
         which = np.repeat(np.arange(len(rows)), n)
         inside = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-        position = np.lexsort((rows["first"].to_numpy()[which] + rows["skip"].to_numpy()[which] + inside, rows["row_id"].to_numpy()[which]))
+        position = np.lexsort((rows["first"].to_numpy()[which] + inside, rows["row_id"].to_numpy()[which]))
         rank = np.empty(len(position), np.int64)
         rank[position] = np.arange(len(position))
         earlier, later = factors(data, starts[:-1][which] + inside, rank)
         flags = earlier if keep_first else earlier | later
         ends = np.cumsum(n)
-        out = [(h, g, m, skip + at, k) for h, g, m, skip, a, z in zip(rows["h"], rows["g"], n, rows["skip"], ends - n, ends) if flags[a:z].any()
-               for at, k in _runs(flags[a:z])]
-        return pd.DataFrame([(h, g, at, k) for h, g, _, at, k in out], columns=["h", "g", "skip", "k"])
+        return pd.DataFrame([(h, g, at, k) for h, g, a, z in zip(rows["h"], rows["g"], ends - n, ends) if flags[a:z].any()
+                             for at, k in _runs(flags[a:z])], columns=["h", "g", "skip", "k"])
 
-    cuts = docs.select("row_id", "data").join(wanted, "row_id").mapInPandas(
-        cut, "part long, row_id long, first long, skip long, n long, h long, g long, data binary")
+    cuts = with_data(pieces.join(crowded, "h", "left_anti")).mapInPandas(
+        cut, "part long, row_id long, first long, n long, h long, g long, data binary")
     partly = saved(cuts.groupBy("part").applyInPandas(compare, "h long, g long, skip long, k long"), "factors")
+    if not crowded.isEmpty():
+        windows = with_data(pieces.join(crowded, "h", "left_semi")).mapInPandas(
+            _windows, "digest binary, row_id long, place long, h long, g long, skip long")
+        partly = partly.union(saved(repeated_windows(saved(windows, "windows"), keep_first), "factors"))
 
     keyed = places.join(pieces.select("h", "g", "n", "at", "copies"), ["h", "g", "n"])
     is_first = (F.col("row_id") == F.col("at.row_id")) & (F.col("first") == F.col("at.first"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoal.llm import near_copies as near_copies_module
+from shoal.llm import repeats
 from shoal.llm.exact_copies import drop_copies, find_copies
 from shoal.llm.languages import fit_languages, identify_languages
 from shoal.llm.mixing import mix, take_mix
@@ -120,7 +121,9 @@ def test_near_copies_of_loosely_similar_texts(spark, monkeypatch, block):
     assert {r.doc_id: r.links for r in found} == {i: len(others - {texts[i]}) for i, others in enumerate(links)}
 
 
-def test_repeats(spark, empty):
+@pytest.mark.parametrize("pieces", [repeats.PIECES, 0])
+def test_repeats(spark, empty, monkeypatch, pieces):
+    monkeypatch.setattr(repeats, "PIECES", pieces)
     # Made up for the test: one passage in three places, twice in one text.
     passage = "".join(RNG.choice("abcdefgh ") for _ in range(300))
     texts = [f"start {passage} end", f"other {passage} and {passage}", "é" * 150, None, "short", "x" * 199]
@@ -144,6 +147,15 @@ def test_repeats(spark, empty):
     assert drop_repeats(empty).count() == 0
 
 
+def test_equal_windows_are_counted_before_they_move(spark):
+    """One window in very many places reaches the next step as one row of each task."""
+    windows = spark.range(0, 200_000, 1, 4).selectExpr("cast('w' as binary) digest", "id row_id", "0L place", "id h", "id g", "0L skip")
+    assert repeats.repeated_windows(windows, keep_first=True).count() == 199_999
+    found = repeats.repeated_windows(windows, keep_first=False)
+    assert found.count() == 200_000
+    assert "partial_count" in found._jdf.queryExecution().toString()
+
+
 def test_shards_are_even_and_keep_copies_together(docs, empty):
     rows = shard_documents(docs, shards=4).collect()
     slots = {}
