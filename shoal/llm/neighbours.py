@@ -21,6 +21,8 @@ from shoal.llm.frames import saved, with_row_id
 from shoal.sources.tables import read_table
 
 BLOCK_ROWS = 50_000
+# Vectors whose norms differ by less than this factor are hashed together.
+NORM_RANGE = 1.25
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def _merge(found: pd.DataFrame, k: int) -> pd.DataFrame:
     rows, first = np.unique(np.concatenate(found["rows"].tolist()), return_index=True)
     ids, scores = (np.concatenate(found[c].tolist())[first] for c in ("ids", "scores"))
     best = np.lexsort((ids, -scores))[:k]
-    return pd.DataFrame({"query_id": found["query_id"].iloc[0], "rank": np.arange(1, len(best) + 1, dtype=np.int32),
+    return pd.DataFrame({"row": found["row"].iloc[0], "query_id": found["query_id"].iloc[0], "rank": np.arange(1, len(best) + 1, dtype=np.int32),
                          "vec_id": ids[best], "score": scores[best]})
 
 
@@ -120,16 +122,22 @@ def nearest_neighbours(
     than most have, nor rows without an id. An empty table gives an empty result.
 
     Inner products are brought to angles by scaling with the largest norm and
-    adding the dimension that makes every vector one unit long.
+    adding the dimension that makes every vector one unit long. Each range of
+    norms has tables and a largest norm of its own, so that a few long vectors
+    do not press all others together. Queries that find fewer than ``k`` rows
+    in their buckets are compared with all rows.
     """
     columns = [F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")]
     given = with_row_id(vectors.select(*columns), "row").where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
     norm = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v)
     table = saved(given.withColumn("norm", F.sqrt(norm)), "vectors")
-    size = table.agg(F.mode(F.size("vector")).alias("d"), F.max("norm").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    hashing = hashing or Tables.sized(size["d"] or 1, size["n"])
+    dimensions = table.agg(F.mode(F.size("vector"))).first()[0] or 1
+    table = table.where(F.size("vector") == dimensions)
+    size = table.agg(F.max("norm").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    hashing = hashing or Tables.sized(dimensions, size["n"])
     longest = size["m"] or 1.0
-    table = table.where(F.size("vector") == (size["d"] or 1))
+    table = table.withColumn("range", F.floor(F.log(F.lit(longest) / F.col("norm")) / math.log(NORM_RANGE)).cast("int"))
+    ranges = [r[0] for r in table.select("range").distinct().collect()]
 
     def hashed(probes: int):
         def run(batches):
@@ -138,13 +146,16 @@ def nearest_neighbours(
                     part = whole.iloc[start : start + 1000]
                     x = np.zeros((len(part), hashing.width))
                     v, norm = _matrix(part["vector"]), part["norm"].to_numpy()
-                    x[:, : v.shape[1]] = v / (norm[:, None] if probes > 1 else longest)
+                    own = part["range"].to_numpy()
+                    most = longest / NORM_RANGE**own
+                    x[:, : v.shape[1]] = v / (norm if probes > 1 else most)[:, None]
                     if probes == 1:
-                        x[:, v.shape[1]] = np.sqrt(np.maximum(0, 1 - (norm / longest) ** 2))
+                        x[:, v.shape[1]] = np.sqrt(np.maximum(0, 1 - (norm / most) ** 2))
                     for t in range(hashing.tables):
                         b = hashing.buckets(x, t, probes)
                         out = part[["row", "vec_id", "vector"]].iloc[np.repeat(np.arange(len(part)), b.shape[1])]
-                        yield out.assign(table=np.int32(t), bucket=b.ravel())
+                        for r in ranges if probes > 1 else [np.repeat(own, b.shape[1])]:
+                            yield out.assign(table=r * hashing.tables + t, bucket=b.ravel())
         return run
 
     schema = "row long, vec_id long, vector array<float>, table int, bucket long"
@@ -157,9 +168,21 @@ def nearest_neighbours(
     index = index.join(blocks, place[:2]).withColumn("block", F.expr("cast(pmod(xxhash64(row), blocks) as int)"))
     queries = table.where(is_query).mapInPandas(hashed(hashing.probes), kinds).join(blocks.toDF(*blocks.columns), place[:2])
     queries = queries.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    found = queries.groupBy(place).cogroup(index.groupBy(place)).applyInPandas(
-        lambda q, x: _nearest(q, x, k), "row long, query_id long, rows array<long>, ids array<long>, scores array<double>")
-    return found.groupBy("row").applyInPandas(lambda f: _merge(f, k), "query_id long, rank int, vec_id long, score double")
+
+    def search(queries: DataFrame, index: DataFrame, place: list[str]) -> DataFrame:
+        found = queries.groupBy(place).cogroup(index.groupBy(place)).applyInPandas(
+            lambda q, x: _nearest(q, x, k), "row long, query_id long, rows array<long>, ids array<long>, scores array<double>")
+        return saved(found.groupBy("row").applyInPandas(
+            lambda f: _merge(f, k), "row long, query_id long, rank int, vec_id long, score double"), "neighbours")
+
+    near = search(queries, index, place)
+    few = saved(table.where(is_query).join(near.where(F.col("rank") == k), "row", "left_anti").select("row", "vec_id", "vector"), "queries")
+    if not few.isEmpty():
+        parts = -(-size["n"] // BLOCK_ROWS)
+        everything = table.select("row", "vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias("block"))
+        asked = few.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        near = near.join(few.select("row"), "row", "left_anti").union(search(asked, everything, ["block"]))
+    return near.drop("row")
 
 
 def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -204,6 +204,21 @@ def test_neighbours(spark):
     assert nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_neighbours_beside_a_very_long_vector(spark):
+    """Every query finds its ordinary neighbours, and all rows of a table with fewer than it asks for."""
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(20, 64)), 20, axis=0) + 0.6 * rng.normal(size=(400, 64))
+    vectors[399] *= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").coalesce(1)
+    found = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    top = {q: set([i for i in np.argsort(-(vectors @ vectors[q]), kind="stable") if i != q][:5]) for q in found}
+    assert len(found) == 20 and all(len(f) == 5 for f in found.values())
+    assert sum(len(found[q] & top[q]) for q in found) >= 0.9 * 5 * len(found)
+    assert nearest_neighbours(table.where("vec_id < 8"), F.lit(True), k=20).count() == 8 * 7
+
+
 def test_pages(spark):
     # Made up for the test: one host whose unmarked frame only repetition gives away.
     frame = "<div class=top>Fish farm portal of the north</div>"
