@@ -77,22 +77,25 @@ class Encoder:
     def __init__(self, vocabulary_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already has a task for every core
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
+        self.parts: dict[str, bytes] = {"": b""}
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's ids begin (and the last one's end)."""
         words, codes, starts = words_of(texts)
-        known = self.known
+        known, parts = self.known, self.parts
         if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
-        parts = [parts_of(w) if w else ("", "") for w in words]
-        new = [w for w in {p for pair in parts for p in pair} if w not in known]
+            for ids in (known, parts):
+                ids.clear()
+                ids[""] = b""
+        pairs = {w: parts_of(w) for w in words if w not in known}
+        new = [p for p in {p for pair in pairs.values() for p in pair} if p not in parts]
         for i in range(0, len(new), ENCODED_AT_ONCE):
             some = new[i : i + ENCODED_AT_ONCE]
-            for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = array("I", e.ids).tobytes()
-        ids = [known[stem] + known[tail] for stem, tail in parts]
+            for part, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                parts[part] = array("I", e.ids).tobytes()
+        known.update((w, parts[stem] + parts[tail]) for w, (stem, tail) in pairs.items())
+        ids = [known[w] for w in words]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         out = gather(np.frombuffer(b"".join(ids), np.uint32), np.cumsum(lengths) - lengths, lengths, codes)
         return out, np.concatenate([[0], np.cumsum(lengths[codes])])[starts]
