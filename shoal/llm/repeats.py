@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.llm.frames import saved, with_row_id, with_saved_id
-from shoal.llm.tokens import slices
 from shoal.sources.tables import read_table
 
 LENGTH = 200
 ANCHOR = 32
 PIECES = 2000
+# So many bytes are hashed at once: enough to be quick, and little memory however long a text is.
+STRETCH = 512 << 10
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -77,6 +78,27 @@ def anchored(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[first], first - starts[:-1][text[first]], count, anchor[at[first]].astype(np.int64), piece.astype(np.int64)
 
 
+def stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts in stretches of about ``STRETCH`` bytes: the bytes, where each part begins, its text and its place there.
+
+    Each window of a text is in one part only, so parts of one text overlap by a byte less than a window.
+    """
+    parts, rows, places, size = [], [], [], 0
+    for row, text in enumerate(texts):
+        data = text.as_buffer() if text.is_valid else b""
+        for place in range(0, max(1, len(data) - LENGTH + 1), STRETCH):
+            part = np.frombuffer(data, np.uint8)[place : place + STRETCH + LENGTH - 1] if len(data) else np.zeros(0, np.uint8)
+            if size and size + len(part) > STRETCH + LENGTH:
+                yield np.concatenate(parts), np.cumsum([0, *map(len, parts)]), np.array(rows), np.array(places)
+                parts, rows, places, size = [], [], [], 0
+            parts.append(part)
+            rows.append(row)
+            places.append(place)
+            size += len(part)
+    if parts:
+        yield np.concatenate(parts), np.cumsum([0, *map(len, parts)]), np.array(rows), np.array(places)
+
+
 def factors(data: np.ndarray, windows: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each window occurs at a smaller and at a larger position.
 
@@ -143,11 +165,11 @@ def find_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column("data")):
-                part = batch.slice(start, stop - start)
-                text, first, count, h, g = anchored(*_bytes(part.column("data")))
+            for data, starts, rows, places in stretches(batch.column("data")):
+                part, first, count, h, g = anchored(data, starts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row_id").take(pa.array(text)), *map(pa.array, (first, count, h, g))], ["row_id", "first", "n", "h", "g"])
+                    [batch.column("row_id").take(pa.array(rows[part])), *map(pa.array, (first + places[part], count, h, g))],
+                    ["row_id", "first", "n", "h", "g"])
 
     found = saved(docs.select("row_id", "data").mapInArrow(anchors, "row_id long, first long, n long, h long, g long"), "anchors")
     twice = found.groupBy("h").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("h")

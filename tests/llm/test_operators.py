@@ -121,9 +121,10 @@ def test_near_copies_of_loosely_similar_texts(spark, monkeypatch, block):
     assert {r.doc_id: r.links for r in found} == {i: len(others - {texts[i]}) for i, others in enumerate(links)}
 
 
-@pytest.mark.parametrize("pieces", [repeats.PIECES, 0])
-def test_repeats(spark, empty, monkeypatch, pieces):
+@pytest.mark.parametrize("pieces, stretch", [(repeats.PIECES, repeats.STRETCH), (0, repeats.STRETCH), (repeats.PIECES, 7)])
+def test_repeats(spark, empty, monkeypatch, pieces, stretch):
     monkeypatch.setattr(repeats, "PIECES", pieces)
+    monkeypatch.setattr(repeats, "STRETCH", stretch)
     # Made up for the test: one passage in three places, twice in one text.
     passage = "".join(RNG.choice("abcdefgh ") for _ in range(300))
     texts = [f"start {passage} end", f"other {passage} and {passage}", "é" * 150, None, "short", "x" * 199]
