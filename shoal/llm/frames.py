@@ -6,18 +6,24 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER_BITS = 12
 SAVED_ID = "_saved_row_id"
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir``; a new temporary folder only where none is set."""
+    """The shared folder of ``spark.checkpoint.dir``; where none is set, a new temporary folder if Spark runs on one machine."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         root = tempfile.mkdtemp(prefix="shoal-")
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -31,9 +37,31 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(scratch_root(spark), "shoal-llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def noted(paths: list[str]) -> Iterator[None]:
+    """Add the paths of all tables that ``saved`` writes meanwhile to ``paths``."""
+    token = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+
+
+def drop_unread(paths: list[str], reader: DataFrame) -> None:
+    """Delete the tables in ``paths``, a list filled by ``noted``, that ``reader`` does not read, and take them off the list."""
+    spark = reader.sparkSession
+    read = {os.path.basename(os.path.dirname(f)) for f in reader.inputFiles()}
+    for path in [p for p in paths if os.path.basename(p) not in read]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        paths.remove(path)
+
+
 def with_row_id(df: DataFrame, name: str) -> DataFrame:
     """Add a unique row id, or take the one that ``with_saved_id`` gave.
 
