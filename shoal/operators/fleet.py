@@ -200,13 +200,6 @@ def classify_measurements(effective: DataFrame) -> DataFrame:
     )
 
 
-# Global settings are one row per sensor type; above this many rows grading
-# joins them instead of carrying them as a literal map in the plan.
-GLOBAL_MAP_LIMIT = 10_000
-
-_BAND = "struct<cmin:double, cmax:double, omin:double, omax:double, graded:boolean>"
-
-
 def device_band_maps(device_thresholds: DataFrame) -> DataFrame:
     """Per device, its records as ``map<lowercased sensor, band>`` (one row per device)."""
     recs = device_records(device_thresholds)
@@ -220,35 +213,27 @@ def device_band_maps(device_thresholds: DataFrame) -> DataFrame:
     )
 
 
-def global_band_map(sensor_config: DataFrame) -> Column | None:
-    """The global records as a literal ``map<lowercased sensor, band>``, or None
-    when the table is larger than :data:`GLOBAL_MAP_LIMIT` rows."""
-    rows = global_records(sensor_config).limit(GLOBAL_MAP_LIMIT + 1).collect()
-    if len(rows) > GLOBAL_MAP_LIMIT:
-        return None
-    if not rows:
-        return F.create_map().cast(f"map<string, {_BAND}>")
-    entries = []
-    for r in rows:
-        entries += [
-            F.lit(r["_key"]),
-            F.struct(
-                F.lit(r["_g_cmin"]).cast("double").alias("cmin"), F.lit(r["_g_cmax"]).cast("double").alias("cmax"),
-                F.lit(r["_g_omin"]).cast("double").alias("omin"), F.lit(r["_g_omax"]).cast("double").alias("omax"),
-                F.lit(True).alias("graded"),
-            ),
-        ]
-    return F.create_map(*entries)
+def with_global_bands(df: DataFrame, sensor_config: DataFrame) -> DataFrame:
+    """Add ``_global_bands``: the global records as ``map<lowercased sensor, band>``, the same on every row.
+
+    The settings have one row for each kind of sensor, so the map is small.
+    """
+    band = F.struct(F.col("_g_cmin").cast("double").alias("cmin"), F.col("_g_cmax").cast("double").alias("cmax"),
+                    F.col("_g_omin").cast("double").alias("omin"), F.col("_g_omax").cast("double").alias("omax"),
+                    F.lit(True).alias("graded"))
+    bands = global_records(sensor_config).agg(F.map_from_entries(F.collect_list(F.struct(F.col("_key"), band))))
+    return df.withColumn("_global_bands", bands.scalar())
+
 
+def graded_entries() -> Column:
+    """Per sensor of a reading with ``_dev_bands`` and ``_global_bands``: ``struct<severity, sensor, value>``.
 
-def _graded_entries(global_bands: Column) -> Column:
-    """Per sensor of the row's reading: ``struct<severity, sensor>``, severity null
-    when the sensor is not graded. The device record, when there is one,
-    replaces the global one whole."""
+    Severity is null when the sensor is not graded. The device record, when
+    there is one, replaces the global one whole."""
     def one(e):
         key = F.lower(e["key"])
         dev = F.element_at(F.col("_dev_bands"), key)
-        band = F.when(dev.isNotNull(), dev).otherwise(F.element_at(global_bands, key))
+        band = F.when(dev.isNotNull(), dev).otherwise(F.element_at(F.col("_global_bands"), key))
         sev = F.when(
             F.coalesce(band["graded"], F.lit(False)),
             severity_expr(
@@ -257,7 +242,7 @@ def _graded_entries(global_bands: Column) -> Column:
                 F.coalesce(band["omin"], F.lit(LOW_DEFAULT)), F.coalesce(band["omax"], F.lit(HIGH_DEFAULT)),
             ),
         )
-        return F.struct(sev.alias("severity"), e["key"].alias("sensor"))
+        return F.struct(sev.alias("severity"), e["key"].alias("sensor"), e["value"].alias("value"))
 
     return F.transform(F.map_entries(F.col("sensors")), one)
 
@@ -267,14 +252,11 @@ def grade_snapshot(snapshot: DataFrame, device_thresholds: DataFrame, sensor_con
     device's latest reading, regardless of connection.
 
     Grading is row-local: each device's records travel as one map joined on
-    ``device_id`` and the global records as a literal map, so the telemetry
+    ``device_id`` and the global records as one map for all, so the telemetry
     side is never exploded, regrouped or joined with itself.
     """
-    glob = global_band_map(sensor_config)
-    if glob is None:
-        return _grade_by_join(snapshot, device_thresholds, sensor_config)
-    j = snapshot.join(device_band_maps(device_thresholds), "device_id", "left")
-    graded = F.filter(_graded_entries(glob), lambda x: x["severity"].isNotNull())
+    j = with_global_bands(snapshot.join(device_band_maps(device_thresholds), "device_id", "left"), sensor_config)
+    graded = F.filter(graded_entries(), lambda x: x["severity"].isNotNull())
     worst = F.array_max(graded)
     health = F.when(F.size("alerts") > 0, F.lit("critical")).otherwise(
         grade_name(F.coalesce(worst["severity"], F.lit(0))))
@@ -286,22 +268,6 @@ def grade_snapshot(snapshot: DataFrame, device_thresholds: DataFrame, sensor_con
     )
 
 
-def _grade_by_join(snapshot: DataFrame, device_thresholds: DataFrame, sensor_config: DataFrame) -> DataFrame:
-    graded = classify_measurements(effective_thresholds(snapshot, device_thresholds, sensor_config))
-    per_device = graded.groupBy("device_id").agg(
-        F.max("severity").alias("_worst"),
-        F.count(F.lit(1)).alias("graded_sensors"),
-        F.max_by("sensor", F.struct("severity", "sensor")).alias("worst_sensor"),
-    )
-    j = snapshot.join(per_device, "device_id", "left")
-    health = F.when(F.size("alerts") > 0, F.lit("critical")).otherwise(
-        grade_name(F.coalesce(F.col("_worst"), F.lit(0))))
-    return j.select(
-        *snapshot.columns, health.alias("health"),
-        F.coalesce(F.col("graded_sensors"), F.lit(0)).cast("bigint").alias("graded_sensors"), "worst_sensor",
-    )
-
-
 def device_health(snapshot: DataFrame, device_thresholds: DataFrame, sensor_config: DataFrame) -> DataFrame:
     """Health of each device's latest reading, regardless of connection.
 

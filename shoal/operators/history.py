@@ -36,6 +36,42 @@ def device_filter(ids: list[str] | None) -> Column:
     return F.col("device_id").isin(*ids) if ids else F.lit(True)
 
 
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Each reading of a source once, with the number of its ``copies``.
+
+    Rows are copies when device, time, location, sensors and alerts are equal;
+    the one that landed first (smallest seq) gives seq and record_id. Maps cannot
+    be grouped, so sensors are compared as a list in order of their names.
+    """
+    same = readings.withColumn("sensors", F.array_sort(F.map_entries("sensors")))
+    return (
+        same.groupBy("source", "device_id", "ts", "date", "location", "sensors", "alerts")
+        .agg(F.min(F.struct("seq", "record_id")).alias("_first"), F.count(F.lit(1)).alias("copies"))
+        .select("source", "_first.seq", "_first.record_id", "device_id", "ts", "date", "location",
+                F.map_from_entries("sensors").alias("sensors"), "alerts", "copies")
+    )
+
+
+def trend_audit(readings: DataFrame, as_of: TimeLike, lookback: dt.timedelta = TREND_LOOKBACK) -> DataFrame:
+    """Per source, how many readings the trend load keeps and how many it leaves out for which first reason."""
+    def outside(sensor: str) -> Column:
+        low, high = IMPOSSIBLE_BOUNDS[sensor]
+        return ~F.element_at("sensors", F.lit(sensor)).between(low, high)
+
+    ts = F.col("ts")
+    reasons = {
+        "invalid": ts.isNull() | (F.col("device_id") == F.lit(UNKNOWN_DEVICE)),
+        "after_cutoff": ts > ntz(as_of),
+        "corrupt_clock": ts < ntz(CLOCK_FLOOR),
+        "too_old": ts < ntz(to_datetime(as_of) - lookback),
+        "impossible_temperature": outside("temperature"),
+        "impossible_ph": outside("ph"),
+    }
+    first = F.coalesce(*[F.when(c, F.lit(name)) for name, c in reasons.items()], F.lit("kept"))
+    return readings.select("source", first.alias("_first")).groupBy("source").agg(
+        F.count(F.lit(1)).alias("loaded"), *[F.count_if(F.col("_first") == name).alias(name) for name in [*reasons, "kept"]])
+
+
 def filter_devices(df: DataFrame, ids: list[str] | DataFrame | None) -> DataFrame:
     """Keep listed devices (exact match); an empty or missing list keeps all.
     A DataFrame of ids is applied as a semi join."""

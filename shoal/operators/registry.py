@@ -58,6 +58,13 @@ def normalize_devices(raw_registry: DataFrame) -> DataFrame:
     )
 
 
+def has_alias(doc: Column) -> Column:
+    """Whether a registry document names its device: a non-empty alias or nombre."""
+    p = parse_registry_doc(doc)
+    names = [nonempty(variant_text(p[name])) for name in ("alias", "nombre")]
+    return F.json_object_keys(doc).isNotNull() & F.coalesce(*names).isNotNull()
+
+
 def winning_documents(raw_registry: DataFrame) -> DataFrame:
     """Per device id, the registry row of the lowest-rank source, whole.
 

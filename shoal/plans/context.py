@@ -17,6 +17,7 @@ from shoal.functions.fields import UNKNOWN_DEVICE
 from shoal.functions.times import DEFAULT_OFFSET
 from shoal.operators.normalize import normalize_telemetry
 from shoal.operators.registry import merge_registries, normalize_thresholds
+from shoal.sources.readings import read_readings
 from shoal.sources.tables import Source, read_sources, read_table, scan_registry, scan_telemetry
 
 # Instant at which fleet reports are taken unless a job is given another one:
@@ -25,12 +26,18 @@ REPORT_AS_OF = "2026-03-30 00:00:00"
 
 
 class Fleet:
-    """The landing tables of one deployment folder and the frames derived from them."""
+    """The landing tables of one deployment folder and the frames derived from them.
 
-    def __init__(self, spark: SparkSession, base_dir: str, offset: str = DEFAULT_OFFSET):
+    ``stored`` is the path of a readings table that an ingest job wrote. Jobs
+    then read valid readings from there, only the dates and columns they need,
+    instead of parsing the landed documents again.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, offset: str = DEFAULT_OFFSET, stored: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.offset = offset
+        self.stored = stored
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -55,6 +62,8 @@ class Fleet:
     @property
     def valid_readings(self) -> DataFrame:
         """Readings with a usable time and device id, with their local ``date``."""
+        if self.stored:
+            return read_readings(self.spark, self.stored)
         return self.readings.filter(
             F.col("ts").isNotNull() & (F.col("device_id") != F.lit(UNKNOWN_DEVICE))
         ).withColumn("date", F.to_date("ts"))

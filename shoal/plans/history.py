@@ -18,6 +18,8 @@ HISTORY_COLUMNS = ["source", "seq", "record_id", "device_id", "ts", "location",
 RANGE_START = "2026-03-09"
 RANGE_END = "2026-03-15"
 SEARCH_TEXT = "raceway"
+# The trend load is audited at the middle of the report period, so that later readings show.
+TREND_AUDIT_AS_OF = "2026-03-23 00:00:00"
 
 
 def trend_rows(fleet: Fleet, as_of: TimeLike = REPORT_AS_OF, lookback: dt.timedelta = H.TREND_LOOKBACK) -> DataFrame:
@@ -35,13 +37,23 @@ def range_rows(fleet: Fleet, start: TimeLike = RANGE_START, end: TimeLike = RANG
     return H.filter_time_range(df, start, end).select(*HISTORY_COLUMNS)
 
 
-def trend_history(spark: SparkSession, base_dir: str, as_of: TimeLike = REPORT_AS_OF) -> DataFrame:
-    return trend_rows(Fleet(spark, base_dir), as_of).orderBy("ts")
+def trend_history(spark: SparkSession, base_dir: str, as_of: TimeLike = REPORT_AS_OF, stored: str | None = None) -> DataFrame:
+    """Cleaned recent history, from the landed documents or from the ``stored`` readings table."""
+    return trend_rows(Fleet(spark, base_dir, stored=stored), as_of).orderBy("ts")
+
+
+def trend_audit(spark: SparkSession, base_dir: str, as_of: TimeLike = TREND_AUDIT_AS_OF) -> DataFrame:
+    """Per configured source, what the trend load keeps and why it leaves out the rest."""
+    f = Fleet(spark, base_dir)
+    found = H.trend_audit(f.readings, as_of)
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in found.columns if c != "source"]
+    return f.table("source_list").select("source").join(found, "source", "left").select("source", *counts)
 
 
 def range_history(spark: SparkSession, base_dir: str, start: TimeLike = RANGE_START, end: TimeLike = RANGE_END,
-                  ids: list[str] | None = None) -> DataFrame:
-    return range_rows(Fleet(spark, base_dir), start, end, ids).orderBy(F.col("ts").desc())
+                  ids: list[str] | None = None, stored: str | None = None) -> DataFrame:
+    """History of a date range, from the landed documents or from the ``stored`` readings table."""
+    return range_rows(Fleet(spark, base_dir, stored=stored), start, end, ids).orderBy(F.col("ts").desc())
 
 
 def filter_devices(spark: SparkSession, base_dir: str,

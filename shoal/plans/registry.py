@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.functions.fields import UNKNOWN_DEVICE
 from shoal.operators import normalize as N
 from shoal.operators import registry as R
 from shoal.plans.context import Fleet
@@ -12,6 +13,8 @@ from shoal.sources.sinks import replace_table, table_location
 
 DEVICE_COLUMNS = ["device_id", "alias", "location", "source", "source_rank"]
 
+CHECKED_ITEMS = ["timestamp", "device_id", "sensors", "registry_id", "registry_alias"]
+
 
 def normalize_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.normalize_devices(Fleet(spark, base_dir).raw_registry)
@@ -30,15 +33,14 @@ def normalize_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_registry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the devices table and the device thresholds table, quarantine
-    documents that are not JSON objects, and return the devices as written."""
+    """Write the devices table and the device thresholds table and return the
+    devices as written. Documents that are not JSON objects are also quarantined;
+    their devices stay known by id."""
     f = Fleet(spark, base_dir)
     raw = f.raw_registry
-    is_obj = F.json_object_keys(F.col("doc")).isNotNull()
-    good = raw.filter(is_obj)
-    bad = raw.filter(~is_obj).select("source", "device_key", "doc", F.lit("not_a_json_object").alias("reason"))
-    devices_path = replace_table(R.merge_registries(good), table_location(spark, "devices"))
-    replace_table(R.normalize_thresholds(good), table_location(spark, "device_thresholds"))
+    bad = raw.filter(F.json_object_keys(F.col("doc")).isNull()).select("source", "device_key", "doc", F.lit("not_a_json_object").alias("reason"))
+    devices_path = replace_table(R.merge_registries(raw), table_location(spark, "devices"))
+    replace_table(R.normalize_thresholds(raw), table_location(spark, "device_thresholds"))
     replace_table(bad, table_location(spark, "registry_quarantine"))
     return spark.read.parquet(devices_path).select(*DEVICE_COLUMNS)
 
@@ -91,3 +93,24 @@ def source_profile(spark: SparkSession, base_dir: str, recent: int = 5000) -> Da
             F.coalesce("recent_ids", F.array().cast("array<string>")).alias("recent_ids"),
         )
     )
+
+
+def integration_checklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per configured source, how many of its documents have each field that the fleet jobs need."""
+    f = Fleet(spark, base_dir)
+    time = N.parse_timestamps(f.raw_telemetry, f.offset).select("source", F.col("ts").isNotNull().alias("timestamp"))
+    readings = f.readings.select("source", (F.col("device_id") != F.lit(UNKNOWN_DEVICE)).alias("device_id"),
+                                 (F.size("sensors") > 0).alias("sensors"))
+    # A document without either name is displayed by its key.
+    named = R.has_alias(F.col("doc"))
+    registry = f.raw_registry.select("source", (F.col("device_key") != "").alias("registry_id"), named.alias("registry_alias"))
+    rows = f.table("source_list").select("source", F.explode(F.array(*map(F.lit, CHECKED_ITEMS))).alias("item"))
+    counts = None
+    for table in (time, readings, registry):
+        names = [c for c in table.columns if c != "source"]
+        part = table.groupBy("source").agg(F.count(F.lit(1)).alias("total"), *[F.count_if(c).alias(c) for c in names])
+        part = part.unpivot(["source", "total"], names, "item", "passed")
+        counts = part if counts is None else counts.unionByName(part)
+    number = [F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "passed")]
+    return rows.join(counts, ["source", "item"], "left").select("source", "item", *number).withColumn(
+        "failed", F.col("total") - F.col("passed"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoal.functions.params import TimeLike
 from shoal.functions.text import last_seen_text, two_decimals
 from shoal.operators import config as C
+from shoal.operators import days as D
 from shoal.operators import fleet as FL
 from shoal.operators.registry import UNKNOWN_LOCATION
 from shoal.operators.trends import eligible_devices as eligible
@@ -25,6 +26,9 @@ from shoal.sources.sinks import materialize, write_version
 STATUS_COLUMNS = ["device_id", "alias", "registered", "location", "ts", "sensors", "alerts", "connection",
                   "health", "status"]
 
+# The weeks that the daily reports cover, by local date.
+FIRST_DAY, LAST_DAY = "2026-03-02", "2026-03-29"
+
 # The report in print carries the values of the previous evening.
 PRINT_REPORT_AS_OF = "2026-03-29 18:00:00"
 
@@ -213,3 +217,17 @@ def threshold_edit_records(f: Fleet) -> tuple[DataFrame, DataFrame]:
     edits = f.table("bound_edits")
     routed = C.route_edits(f.raw_registry, edits.select("edit_id", "device_id", "requested_at"), f.sources)
     return C.upsert_device_thresholds(f.device_thresholds, global_config(f), edits, routed)
+
+
+def fleet_status_history(spark: SparkSession, base_dir: str, first: TimeLike = FIRST_DAY, last: TimeLike = LAST_DAY,
+                         stored: str | None = None) -> DataFrame:
+    """Fleet counters at the end of each day, from the landed documents or the ``stored`` readings."""
+    f = Fleet(spark, base_dir, stored=stored)
+    return D.fleet_status_history(f.valid_readings, f.devices, f.device_thresholds, global_config(f), first, last)
+
+
+def device_uptime(spark: SparkSession, base_dir: str, start: TimeLike = FIRST_DAY, end: TimeLike = REPORT_AS_OF,
+                  stored: str | None = None) -> DataFrame:
+    """Time online and outages of every device, from the landed documents or the ``stored`` readings."""
+    f = Fleet(spark, base_dir, stored=stored)
+    return D.device_uptime(f.valid_readings, f.devices, start, end)

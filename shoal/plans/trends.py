@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoal.functions.params import TimeLike
+from shoal.operators import days as D
+from shoal.operators import history as H
 from shoal.operators import trends as T
 from shoal.operators.alarms import alarm_episodes, graded_readings
 from shoal.plans.context import REPORT_AS_OF, Fleet
 from shoal.plans.history import trend_rows
 from shoal.plans.status import global_config
+from shoal.sources.readings import by_day, landing_table, write_load
 
 TREND_WINDOW = dt.timedelta(hours=24)
 
@@ -85,3 +88,13 @@ def sensor_alarm_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     valid history, graded against the thresholds in force."""
     f = Fleet(spark, base_dir)
     return alarm_episodes(graded_readings(f.valid_readings, f.device_thresholds, global_config(f)))
+
+
+def daily_sensor_summary(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    """Values and grades of each device, sensor and day over the whole cleaned history, written by date."""
+    f = Fleet(spark, base_dir, stored=stored)
+    clean = H.unify_sensor_keys(H.drop_corrupt_times(H.drop_impossible(H.distinct_readings(f.valid_readings))))
+    summary = D.daily_sensor_summary(clean, f.device_thresholds, global_config(f))
+    path = landing_table(spark, base_dir, "daily_sensor_summary")
+    write_load(by_day(summary), path, "all", ["date"], replace=True)
+    return spark.read.schema(summary.schema).parquet(path).select(*summary.columns)

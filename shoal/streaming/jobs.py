@@ -29,6 +29,7 @@ from shoal.functions.times import DEFAULT_OFFSET
 from shoal.operators import fleet as FL
 from shoal.operators.normalize import normalize_telemetry
 from shoal.plans.context import REPORT_AS_OF, Fleet
+from shoal.sources.readings import READING_COLUMNS
 from shoal.sources.sinks import output_root
 from shoal.sources.tables import table_path
 
@@ -39,8 +40,6 @@ LANDING_SCHEMA = "seq long, landed_at timestamp, doc string"
 EVENT_MIN_US = 1_000_000
 EVENT_MAX_US = 9_214_646_400_000_000
 
-INGEST_COLUMNS = ["source", "source_rank", "seq", "record_id", "device_id", "ts", "date", "location", "sensors",
-                  "alerts"]
 
 
 def stream_root(spark: SparkSession, base_dir: str) -> str:
@@ -88,7 +87,7 @@ def stream_ingest(spark: SparkSession, base_dir: str, offset: str = DEFAULT_OFFS
     reason = F.when(F.col("ts").isNull(), F.lit("invalid_time")).when(
         F.col("device_id") == F.lit("unknown"), F.lit("unknown_device"))
     tagged = norm.withColumn("reason", reason)
-    valid = tagged.filter(F.col("reason").isNull()).withColumn("date", F.to_date("ts")).select(*INGEST_COLUMNS)
+    valid = tagged.filter(F.col("reason").isNull()).withColumn("date", F.to_date("ts")).select(*READING_COLUMNS)
     bad = tagged.filter(F.col("reason").isNotNull()).select("source", "seq", "doc", "reason")
     paths = {}
     queries = []
@@ -113,7 +112,7 @@ def stream_ingest(spark: SparkSession, base_dir: str, offset: str = DEFAULT_OFFS
 def stream_ingest_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming ingest; returns the readings table as committed by the file sink."""
     readings, _ = stream_ingest(spark, base_dir)
-    return spark.read.parquet(readings).select(*INGEST_COLUMNS)
+    return spark.read.parquet(readings).select(*READING_COLUMNS)
 
 
 def stream_fleet_status(spark: SparkSession, base_dir: str, as_of: TimeLike = REPORT_AS_OF,

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from shoal.plans import status as st
 from shoal.plans.context import Fleet
-from shoal.plans.telemetry import INGEST_COLUMNS
+from shoal.sources.readings import READING_COLUMNS
 from shoal.streaming import jobs
 
 
 def bag(df):
-    rows = df.select(*INGEST_COLUMNS).collect()
+    rows = df.select(*READING_COLUMNS).collect()
     return sorted((tuple(sorted(r["sensors"].items())), r["source"], r["seq"], r["record_id"], r["device_id"],
                    r["ts"], r["date"], r["location"], tuple(r["alerts"])) for r in rows)
 
