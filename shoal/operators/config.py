@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoal.functions.json_text import edit_documents
 from shoal.functions.sensors import strip_space
 from shoal.functions.text import format_sensor_name
+from shoal.operators.registry import FLAT_SENSOR_ALIASES
 from shoal.sources.catalog import CATALOG_COLUMNS
 from shoal.sources.tables import Source
 
@@ -203,57 +205,42 @@ def upsert_devices(
     """
     o = route_edits(raw_registry, edits, sources)
     outcomes = o.select("edit_id", "device_id", "source", "outcome")
-    ranks = {s.name: s.rank for s in sources}
-    accepted = o.filter(F.col("outcome").isin("created", "updated"))
+    return outcomes, edit_registry(raw_registry, device_changes(o), sources)
+
+
+def device_changes(routed: DataFrame) -> DataFrame:
+    """The last accepted alias and location of each device: ``device_id, source, fields``."""
     order = F.struct("requested_at", "edit_id")
+    accepted = routed.filter(F.col("outcome").isin("created", "updated"))
     last = accepted.groupBy("device_id", "source").agg(
-        F.max_by("alias", F.when(F.col("alias").isNotNull(), order)).alias("_a"),
-        F.max_by("location", F.when(F.col("location").isNotNull(), order)).alias("_l"),
-    )
-    reg = raw_registry.withColumnRenamed("device_key", "device_id")
-    j = reg.join(last, ["device_id", "source"], "full_outer")
-    rank_of = F.create_map(*[x for n, r in ranks.items() for x in (F.lit(n), F.lit(r))])
-    rank = F.coalesce(F.col("source_rank"), F.element_at(rank_of, F.col("source")).cast("int"))
-    base_doc = F.coalesce(F.col("doc"), F.to_json(F.struct(F.col("device_id").alias("_id"))))
-    edited = F.col("_a").isNotNull() | F.col("_l").isNotNull()
-    changes = F.create_map(
-        F.lit("alias"), F.when(F.col("_a").isNotNull(), json_text(F.col("_a"))),
-        F.lit("location"), F.when(F.col("_l").isNotNull(), json_text(F.col("_l"))),
-    )
-    new_doc = F.when(edited, _overlay_json(base_doc, changes)).otherwise(base_doc)
-    registry = j.select("source", rank.alias("source_rank"), F.col("device_id").alias("device_key"),
-                        new_doc.alias("doc"))
-    return outcomes, registry
-
-
-def json_text(c: Column) -> Column:
-    """A string as a JSON string literal."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
-
-
-def _overlay_json(doc: Column, changes: Column) -> Column:
-    """Set top-level fields of a JSON object document; ``changes`` maps field
-    names to JSON text (null leaves a field). Other fields keep their text."""
-    text = F.from_json(doc, "map<string, string>")
-    typed = F.from_json(doc, "map<string, variant>")
-    as_json = F.transform_values(
-        text,
-        lambda k, v: F.when(
-            F.call_function("schema_of_variant", F.element_at(typed, k)) == F.lit("STRING"),
-            F.to_json(F.element_at(typed, k)),
-        ).otherwise(F.coalesce(v, F.lit("null"))),
-    )
-    given = F.map_filter(changes, lambda k, v: v.isNotNull())
-    kept = F.map_filter(as_json, lambda k, v: ~F.array_contains(F.map_keys(given), k))
-    merged = F.map_concat(kept, given)
-    body = F.array_join(
-        F.transform(
-            F.map_entries(merged),
-            lambda e: F.concat(json_text(e["key"]), F.lit(": "), e["value"]),
-        ),
-        ", ",
-    )
-    return F.concat(F.lit("{"), body, F.lit("}"))
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ("alias", "location")])
+    fields = F.create_map(F.lit("alias"), F.col("alias"), F.lit("location"), F.col("location"))
+    return last.select("device_id", "source", F.map_filter(fields, lambda k, v: v.isNotNull()).alias("fields"))
+
+
+def threshold_changes(records: DataFrame, routed: DataFrame) -> DataFrame:
+    """The new threshold records of each device: ``device_id, source, records``."""
+    numbers = F.struct("min", "max", "optimal_min", "optimal_max", *DEVICE_BOUNDS)
+    record = F.struct("sensor", F.to_json(numbers).alias("bounds"), F.to_json("extra").alias("extra"))
+    owners = routed.filter(F.col("outcome").isin("created", "updated")).select("device_id", "source").distinct()
+    return records.join(owners, "device_id").groupBy("device_id", "source").agg(F.array_sort(F.collect_list(record)).alias("records"))
+
+
+def edit_registry(raw_registry: DataFrame, changes: DataFrame, sources: list[Source]) -> DataFrame:
+    """The registry documents after ``changes`` (``device_id, source`` and ``fields`` or ``records`` or both).
+
+    Devices that the source lacks are created. Untouched documents, fields and
+    threshold entries keep their exact text.
+    """
+    edits = changes.select(F.col("device_id").alias("device_key"), "source", F.to_json(F.struct(
+        *[c for c in ("fields", "records") if c in changes.columns])).alias("_changes"))
+    rank_of = F.create_map(*[x for s in sources for x in (F.lit(s.name), F.lit(s.rank))])
+    rank = F.coalesce("source_rank", F.element_at(rank_of, F.col("source")).cast("int")).alias("source_rank")
+    doc = F.coalesce("doc", F.to_json(F.struct(F.col("device_key").alias("_id"))))
+    edited = raw_registry.join(edits, ["device_key", "source"], "right").select(
+        "source", rank, "device_key", edit_documents(FLAT_SENSOR_ALIASES)(doc, F.col("_changes")).alias("doc"))
+    untouched = raw_registry.join(edits, ["device_key", "source"], "left_anti")
+    return untouched.select(*edited.columns).unionByName(edited)
 
 
 def upsert_device_thresholds(

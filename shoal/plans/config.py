@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.operators import config as C
+from shoal.operators import fleet as FL
 from shoal.operators.trends import discover_sensors
-from shoal.plans.context import Fleet
-from shoal.plans.status import global_config, threshold_edit_records
+from shoal.plans.context import REPORT_AS_OF, Fleet
+from shoal.plans.status import global_config, snapshot, threshold_edit_records
 from shoal.sources.catalog import CATALOG_COLUMNS, load_sensor_catalog
 from shoal.sources.sinks import write_version
+from shoal.sources.versions import save_version
 
 # Sensors retired from the global settings by the standard clean-up.
 RETIRED_SENSORS = ["turbidity", "conductivity", "salinity"]
@@ -114,3 +116,49 @@ def upsert_device_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     write_version(C.apply_threshold_records(f.device_thresholds, records), spark, "device_thresholds")
     write_version(rejected, spark, "device_thresholds_rejected")
     return records.drop("extra")
+
+
+def save_fleet_edits(f: Fleet) -> None:
+    """Apply all requested changes to the settings and registries of ``f`` and save every changed table.
+
+    ``rejected_edits`` lists the changes without effect: ``kind, edit_id, reason``.
+    """
+    config = global_config(f).drop("origin").join(
+        f.sensor_settings.select("sensor", *[c for c in ("updated_at", "last_batch") if c in f.sensor_settings.columns]), "sensor", "left")
+    settings, bad_settings = C.upsert_sensor_config(config, f.table("config_edits"))
+
+    registry = f.raw_registry
+    device_edits = C.route_edits(registry, f.table("device_edits"), f.sources)
+    bounds = f.table("bound_edits")
+    routed = C.route_edits(registry, bounds.select("edit_id", "device_id", "requested_at"), f.sources)
+    records, bad_bounds = C.upsert_device_thresholds(f.device_thresholds, global_config(f), bounds, routed)
+    changes = C.device_changes(device_edits).join(C.threshold_changes(records, routed), ["device_id", "source"], "full_outer")
+    edited = C.edit_registry(registry, changes, f.sources)
+    changed = {r["source"] for r in changes.select("source").distinct().collect()}  # names of sources
+
+    reason = F.coalesce("reason", F.lit("rejected_batch"))
+    bad_devices = device_edits.filter(F.col("outcome").startswith("rejected")).select("edit_id", F.col("outcome").alias("reason"))
+    rejected = [df.select(F.lit(kind).alias("kind"), "edit_id", reason.alias("reason")) for kind, df in (
+        ("settings", bad_settings), ("device", bad_devices), ("thresholds", bad_bounds))]
+
+    save_version(settings.withColumnRenamed("last_updated", "updated_at"), f.base_dir, "sensor_settings")
+    for source in f.sources:
+        if source.name in changed:
+            mine = edited.filter(F.col("source") == F.lit(source.name)).select("device_key", "doc")
+            save_version(mine, f.base_dir, source.registry_table)
+    save_version(rejected[0].unionByName(rejected[1]).unionByName(rejected[2]), f.base_dir, "rejected_edits")
+
+
+def apply_fleet_edits(spark: SparkSession, base_dir: str, edited: bool = False) -> DataFrame:
+    """Save all requested changes, then the state of every device under the saved settings and registries.
+
+    The changes apply to the landed tables, or with ``edited`` to the newest saved versions.
+    """
+    save_fleet_edits(Fleet(spark, base_dir, edited=edited))
+    f = Fleet(spark, base_dir, edited=True)
+    graded = FL.grade_snapshot(snapshot(f), f.device_thresholds, global_config(f))
+    connection = FL.connection_expr(F.col("ts"), REPORT_AS_OF)
+    seen = F.col("ts").isNotNull() | (F.size("sensors") > 0)
+    return graded.select(
+        "device_id", "alias", "registered", "location", connection.alias("connection"),
+        F.when(connection == "online", F.col("health")).otherwise("offline").alias("status"), F.when(seen, F.col("health")).alias("grade"))

@@ -19,6 +19,7 @@ from shoal.operators.normalize import normalize_telemetry
 from shoal.operators.registry import merge_registries, normalize_thresholds
 from shoal.sources.readings import read_readings
 from shoal.sources.tables import Source, read_sources, read_table, scan_registry, scan_telemetry
+from shoal.sources.versions import newest_version
 
 # Instant at which fleet reports are taken unless a job is given another one:
 # the end of the four landed weeks of readings (local wall clock).
@@ -30,16 +31,21 @@ class Fleet:
 
     ``stored`` is the path of a readings table that an ingest job wrote. Jobs
     then read valid readings from there, only the dates and columns they need,
-    instead of parsing the landed documents again.
+    instead of parsing the landed documents again. With ``edited`` the settings
+    and registries are the newest versions that edits have saved, where there are any.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, offset: str = DEFAULT_OFFSET, stored: str | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, offset: str = DEFAULT_OFFSET, stored: str | None = None,
+                 edited: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.offset = offset
         self.stored = stored
+        self.edited = edited
 
     def table(self, name: str) -> DataFrame:
+        if self.edited and (newest := newest_version(self.spark, self.base_dir, name)) is not None:
+            return newest
         return read_table(self.spark, self.base_dir, name)
 
     @cached_property
@@ -52,7 +58,7 @@ class Fleet:
 
     @property
     def raw_registry(self) -> DataFrame:
-        return scan_registry(self.spark, self.base_dir, self.sources)
+        return scan_registry(self.spark, self.base_dir, self.sources, self.table)
 
     @property
     def readings(self) -> DataFrame:

@@ -49,10 +49,10 @@ def status_frame(fleet: Fleet, as_of: TimeLike = REPORT_AS_OF, timeout_s: float
 
 
 def fleet_status(spark: SparkSession, base_dir: str, as_of: TimeLike = REPORT_AS_OF,
-                 timeout_s: float = FL.DEFAULT_TIMEOUT_S) -> DataFrame:
+                 timeout_s: float = FL.DEFAULT_TIMEOUT_S, edited: bool = False) -> DataFrame:
     """Connection, health and status of every device, saved as a new version of
-    the status table and returned as written."""
-    status = status_frame(Fleet(spark, base_dir), as_of, timeout_s)
+    the status table and returned as written. With ``edited`` saved edits count."""
+    status = status_frame(Fleet(spark, base_dir, edited=edited), as_of, timeout_s)
     path = write_version(status, spark, "fleet_status")
     return spark.read.parquet(path).select(*STATUS_COLUMNS)
 

@@ -8,6 +8,7 @@ is the primary; lower wins) and whether the application may write to them.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -88,12 +89,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def scan_registry(spark: SparkSession, base_dir: str, sources: list[Source] | None = None) -> DataFrame:
+def scan_registry(spark: SparkSession, base_dir: str, sources: list[Source] | None = None,
+                  read: Callable[[str], DataFrame] | None = None) -> DataFrame:
     """Registry documents of every source, original text kept:
-    ``source, source_rank, device_key, doc``."""
+    ``source, source_rank, device_key, doc``. ``read`` gives a table by its
+    name; by default it is read from the landing folder."""
     sources = read_sources(spark, base_dir) if sources is None else sources
+    read = read or (lambda table: read_table(spark, base_dir, table))
     frames = [
-        read_table(spark, base_dir, s.registry_table).select(
+        read(s.registry_table).select(
             F.lit(s.name).alias("source"),
             F.lit(s.rank).cast("int").alias("source_rank"),
             "device_key",
