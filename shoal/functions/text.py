@@ -51,8 +51,11 @@ def caption(label: Column, unit: Column) -> Column:
 
 
 def two_decimals(v: Column) -> Column:
-    """A value with exactly two decimals, halves rounded away from zero on its decimal form."""
-    return F.format_string("%.2f", F.round(v, 2))
+    """A value with exactly two decimals, halves rounded away from zero on its decimal form.
+
+    A negative value keeps its sign even where it rounds to zero.
+    """
+    return F.when(v.isNotNull(), F.concat(F.when(v < 0, "-").otherwise(""), F.format_string("%.2f", F.abs(F.round(v, 2)))))
 
 
 def last_seen_text(ts: Column, as_of: TimeLike) -> Column:

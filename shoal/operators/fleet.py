@@ -347,7 +347,7 @@ def text_match(columns: list[Column], text: str, regex: bool = False) -> Column:
     cond = F.lit(False)
     for c in columns:
         if regex:
-            m = c.rlike("(?i)" + text)
+            m = c.rlike("(?iu)" + text)
         else:
             m = F.lower(c).contains(F.lower(F.lit(text)))
         cond = cond | F.coalesce(m, F.lit(False))

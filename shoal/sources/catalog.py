@@ -23,8 +23,14 @@ def load_sensor_catalog(spark: SparkSession, path: str | None = None) -> DataFra
     """Catalog rows ``sensor, label, unit, min, max, optimal_min, optimal_max``.
 
     Missing fields default to: label = sensor name, unit '', bands 0 to 100.
+    The built-in catalog is part of this package, so Python reads it; another
+    ``path`` may be anywhere that Spark can read.
     """
-    text = spark.read.text(path or DEFAULT_CATALOG_PATH, wholetext=True)
+    if path:
+        text = spark.read.text(path, wholetext=True)
+    else:
+        with open(DEFAULT_CATALOG_PATH, encoding="utf-8") as f:
+            text = spark.createDataFrame([(f.read(),)], "value string")
     return text.select(F.explode(F.from_json("value", _ENTRY)).alias("sensor", "m")).select(
         "sensor",
         F.coalesce("m.label", "sensor").alias("label"),
