@@ -3,35 +3,79 @@
 A word's own evidence is the sum of weights of its features: the word itself,
 its beginnings, endings and letter triples. Learned transitions join it with
 the labels of its neighbours, and the forward-backward algorithm gives the
-probability of every label of every word. Texts are worked on in windows that
+probability of every label of every word. Long words and text without spaces
+are read in overlapping pieces, each of which counts as a word. Texts are worked on in windows that
 overlap by so many words that what lies beyond has no weight any more.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 
-from shoal.llm.tokens import words_of
+from shoal.llm.tokens import gather, words_of
 
 FEATURE_BITS = 18
 WINDOW = 256
 OVERLAP = 24
 CACHED_WORDS = 400_000
+# A word of more letters is read in pieces of ``PIECE`` letters, each beginning ``STEP`` after the last.
+LONGEST_WORD = 24
+PIECE, STEP = 12, 4
+# Scripts that put no spaces between words (Thai to Khmer, kana and Han) are read in shorter pieces.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+UNSPACED_PIECE, UNSPACED_STEP = 6, 3
+UNSPACED_START = re.compile(f"[{UNSPACED}]")
+RUN = re.compile(rf"[{UNSPACED}]+|[^\s{UNSPACED}]+")
+
+
+def pieces(word: str) -> list[tuple[int, int]]:
+    """Where the tokens of a word lie: the word itself or, in a long one or one of several parts, overlapping pieces.
+
+    Parts end at any Unicode white space and where a script without spaces
+    begins or ends. Every letter is in a piece.
+    """
+    if len(word) <= LONGEST_WORD and word.isascii():
+        return [(0, len(word))]
+    found = []
+    for run in RUN.finditer(word):
+        start, end = run.span()
+        if UNSPACED_START.match(run[0]):
+            size, step = UNSPACED_PIECE, UNSPACED_STEP
+        else:
+            size, step = (PIECE, STEP) if end - start > LONGEST_WORD else (LONGEST_WORD, LONGEST_WORD)
+        found += [(at, min(at + size, end)) for at in range(start, max(end - size + step, start + 1), step)]
+    return found or [(0, len(word))]
+
+
+def tokens_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct tokens of the texts, each text's tokens as places in that list, and where each text's begin."""
+    words, codes, starts = words_of(texts)
+    cuts = {i: pieces(w) for i, w in enumerate(words) if len(w) > LONGEST_WORD or not w.isascii()}
+    cuts = {i: cut for i, cut in cuts.items() if cut != [(0, len(words[i]))]}
+    if not cuts:
+        return words, codes, starts
+    place = {w: i for i, w in enumerate(words)}
+    parts = [[place.setdefault(words[i][a:b], len(place)) for a, b in cuts[i]] if i in cuts else [i] for i in range(len(words))]
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    flat = np.fromiter((t for part in parts for t in part), np.int64, int(lengths.sum()))
+    ends = np.concatenate([[0], np.cumsum(lengths[codes])])
+    return list(place), gather(flat, np.cumsum(lengths) - lengths, lengths, codes), ends[starts]
 
 
 def features(word: str) -> list[int]:
-    """Numbers of a word's features; case and punctuation at its ends do not count."""
+    """Numbers of a token's features, the first of which all tokens have; case and punctuation at its ends do not count."""
     w = (word.strip(".,;:!?\"'()[]|") or word).lower().encode()
     n = len(w)
     marked = b"<" + w + b">"
-    found = [crc32(marked)]
+    found = [0, crc32(marked)]
     found += [crc32(w[:k], 1) for k in range(2, min(n, 10) + 1)]
     found += [crc32(w[-k:], 2) for k in range(2, min(n, 6) + 1)]
-    found += [crc32(marked[i : i + 4], 3) for i in range(min(n - 1, 24))]
+    found += [crc32(marked[i : i + 4], 3) for i in range(n - 1)]
     return [f >> (32 - FEATURE_BITS) for f in found]
 
 
@@ -157,8 +201,8 @@ class Chain:
         return self
 
     def label(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each label of each word of the texts, and where each text's words begin."""
-        words, codes, starts = words_of(texts)
+        """The probability of each label of each token of the texts, and where each text's tokens begin."""
+        words, codes, starts = tokens_of(texts)
         if not len(codes):
             return np.zeros((0, len(self.labels)), np.float32), starts
         return self.marginals(self.evidence(words)[codes], starts), starts

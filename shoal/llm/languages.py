@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.chains import Chain, by_text
-from shoal.llm.tokens import slices, words_of
+from shoal.llm.chains import Chain, by_text, tokens_of
+from shoal.llm.tokens import slices
 from shoal.sources.tables import read_table
 
 TRAINING_TEXTS = 2000
@@ -30,18 +30,25 @@ def some_rows(rows: DataFrame, most: int, order: Column) -> DataFrame:
     return rows.where(F.pmod(order, F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30))).limit(most)
 
 
+def stretch(text: str, most: int) -> Column:
+    """The texts of column ``text``; of one longer than ``most`` characters a stretch of that length from a place that its hash gives."""
+    spare = F.greatest(F.length(text) - most, F.lit(0))
+    return F.substring(F.col(text), (F.pmod(F.xxhash64(text), spare + 1) + 1).cast("int"), F.lit(most))
+
+
 def fit_languages(texts: DataFrame, most: int = TRAINING_TEXTS, longest: int = TRAINING_CHARS) -> Chain:
-    """Learn from ``text`` and ``lang`` of at most ``most`` texts of at most ``longest`` characters.
+    """Learn from ``text`` and ``lang`` of at most ``most`` texts, and of at most ``longest`` characters of each.
 
     Each word counts as one of its text's language. Rows without a text or
     language teach nothing; without any row there is no language to find.
     """
-    known = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= longest))
-    rows = some_rows(known.select("text", "lang"), most, F.xxhash64("text")).toArrow().combine_chunks()
+    known = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    some = some_rows(known.select("text", "lang"), most, F.xxhash64("text"))
+    rows = some.select(stretch("text", longest).alias("text"), "lang").toArrow().combine_chunks()
     labels = sorted(set(rows.column("lang").to_pylist()))
     chain = Chain(labels or [UNKNOWN])
     if len(labels) > 1:
-        words, codes, starts = words_of(pa.array(rows.column("text").to_pylist(), pa.string()))
+        words, codes, starts = tokens_of(pa.array(rows.column("text").to_pylist(), pa.string()))
         which = {x: i for i, x in enumerate(labels)}
         of_text = np.array([which[x] for x in rows.column("lang").to_pylist()])
         chain.fit(words, codes, starts, np.repeat(of_text, np.diff(starts)))

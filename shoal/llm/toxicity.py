@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from shoal.llm.chains import Chain, by_text
-from shoal.llm.languages import fold, some_rows
-from shoal.llm.tokens import slices, words_of
+from shoal.llm.chains import UNSPACED_START, Chain, by_text, pieces, tokens_of
+from shoal.llm.languages import fold, some_rows, stretch
+from shoal.llm.tokens import slices
 from shoal.sources.tables import read_table
 
 TRAINING_TEXTS = 1000
@@ -33,15 +33,19 @@ WORD = re.compile(r"[^\t\n\v\f\r ]+")
 
 def _stems(word: str) -> list[int]:
     w = (word.strip(".,;:!?\"'()[]|") or word).lower()
-    return [crc32(f"<{w}>".encode())] + [crc32(w[:k].encode()) for k in range(3, min(len(w), 9))]
+    if UNSPACED_START.match(w):
+        return [crc32(w[i : i + k].encode()) for k in (2, 3) for i in range(len(w) - k + 1)] or [crc32(w.encode())]
+    inner = [crc32(w[i : i + 6].encode(), 1) for i in range(3, len(w) - 5)]
+    return [crc32(f"<{w}>".encode())] + [crc32(w[:k].encode()) for k in range(3, min(len(w), 9))] + inner
 
 
 def toxic_words(words: list[str], codes: np.ndarray, starts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which of the words tell toxic texts from clean ones.
 
-    A word does when one of its beginnings, or the whole word, is in at least
-    one of a hundred toxic texts (and in three) and is over twenty times rarer
-    among clean texts.
+    A word does when one of its beginnings, six letters within it, or the whole
+    word (in scripts without spaces: two or three letters in a row) is in at
+    least one of a hundred toxic texts (and in three) and is over twenty times
+    rarer among clean texts.
     """
     found = [_stems(w) for w in words]
     n = np.fromiter(map(len, found), np.int64, len(found))
@@ -92,18 +96,18 @@ class Model:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, longest: int = TRAINING_CHARS) -> Model:
     """Learn from ``doc_id, text`` of ``docs`` and ``doc_id, toxic`` of ``labels``.
 
-    At most ``most`` toxic and twice as many clean texts of at most ``longest``
-    characters are used. Without toxic examples every score is near 0.
+    At most ``most`` toxic and twice as many clean texts are used, and at most
+    ``longest`` characters of each. Without toxic examples every score is near 0.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     size = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     some = [some_rows(known.where(F.col("toxic") == t), most * (2 - t), F.xxhash64("doc_id")) for t in (1, 0)]
     chosen = F.broadcast(some[0].union(some[1]))  # at most three times ``most`` rows of two numbers
-    rows = docs.where(F.length("text") <= longest).select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toArrow()
+    rows = docs.where("text is not null").select("doc_id", stretch("text", longest).alias("text")).join(chosen, "doc_id").select("text", "toxic").toArrow()
     model, toxic = Model(), np.array(rows.column("toxic").to_pylist(), dtype=bool)
     if not toxic.any() or toxic.all():
         return model
-    words, codes, starts = words_of(pa.array(rows.column("text").to_pylist(), pa.string()))
+    words, codes, starts = tokens_of(pa.array(rows.column("text").to_pylist(), pa.string()))
     tells = toxic_words(words, codes, starts, toxic)
     model.chain.fit(words, codes, starts, (tells[codes] & np.repeat(toxic, np.diff(starts))).astype(np.int64))
     p = model.chain.marginals(model.chain.evidence(words)[codes], starts)[:, 1]
@@ -116,7 +120,8 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score:
     """``docs`` with each text's score from 0 to 1 and its toxic spans.
 
     A span has the first character's offset and the one after the last; words
-    next to each other make one span. Null and empty texts have no words and
+    next to each other make one span. Texts of any length are read to their end,
+    those without spaces in pieces. Null and empty texts have no words and
     get the score of a text without signs. ``score`` and ``spans`` name the new
     columns and must not be among the old ones.
     """
@@ -125,12 +130,13 @@ def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score:
     def offsets(text: str, marked: np.ndarray) -> list[list[int]]:
         found: list[list[int]] = []
         last = -2
-        for i, word in enumerate(WORD.finditer(text)):
+        tokens = ((word.start() + a, word.start() + b) for word in WORD.finditer(text) for a, b in pieces(word[0]))
+        for i, (start, end) in enumerate(tokens):
             if marked[i]:
                 if last == i - 1:
-                    found[-1][1] = word.end()
+                    found[-1][1] = end
                 else:
-                    found.append([word.start(), word.end()])
+                    found.append([start, end])
                 last = i
         return found
 
