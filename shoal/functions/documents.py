@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 TELEMETRY_DOC_SCHEMA = (
     "_id string, device_id string, dispositivo_id string, metadata map<string, string>, "
     "timestamp variant, location string, ubicacion string, "
-    "sensors map<string, variant>, datos map<string, variant>, alerts variant, "
-    "_corrupt_record string"
+    "sensors map<string, variant>, datos map<string, variant>, alerts variant"
 )
 
 # Second look at a document whose payload field was not an object: the typed
@@ -35,21 +34,28 @@ REGISTRY_DOC_SCHEMA = (
 REGISTRY_RAW_SCHEMA = "umbrales variant, thresholds variant"
 
 
-def parse_telemetry_doc(doc: Column) -> Column:
-    """The fields of a telemetry document; null when it is no JSON object.
+def parse_object(doc: Column, schema: str) -> Column:
+    """The fields of a JSON document; null when it is not exactly one JSON object.
 
-    A document cut off inside a nested value still gives the fields before the
-    cut, so a document with a parse error counts only if it can be read to its
-    end. The lambda binds the parsed value, which is then computed once.
+    The parser stops at the end of the first value. As the first of two elements
+    of an array, a document counts only if it can be read to its end and nothing
+    follows it. The lambda binds the parsed array, which is then computed once.
     """
-    parsed = F.from_json(doc, TELEMETRY_DOC_SCHEMA, {"mode": "PERMISSIVE"})
-    whole = F.transform(
-        F.array(parsed),
-        lambda p: F.when(p["_corrupt_record"].isNull() | F.json_object_keys(p["_corrupt_record"]).isNotNull(), p),
-    )
+    parsed = F.from_json(F.concat(F.lit("["), doc, F.lit(",null]")), f"array<struct<{schema}>>")
+    whole = F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0))))
     return F.get(whole, F.lit(0))
 
 
+def parse_telemetry_doc(doc: Column) -> Column:
+    """The fields of a telemetry document; null when it is not exactly one JSON object."""
+    return parse_object(doc, TELEMETRY_DOC_SCHEMA)
+
+
+def may_hold(doc: Column, key: str) -> Column:
+    """False when the document's text cannot have the key, however it is written."""
+    return doc.contains(f'"{key}"') | doc.contains("\\u")
+
+
 def parse_registry_doc(doc: Column) -> Column:
     return F.from_json(doc, REGISTRY_DOC_SCHEMA, {"mode": "PERMISSIVE"})
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoal.functions.documents import (
     PAYLOAD_VARIANT_SCHEMA,
     is_json_object_doc,
+    may_hold,
     parse_telemetry_doc,
     variant_type,
 )
@@ -63,11 +64,11 @@ def payload_choice(p: Column, doc: Column) -> tuple[Column, Column]:
     documents are read again as variants to tell which field it was.
     """
     is_obj = is_json_object_doc(p)
-    corrupt = p["_corrupt_record"].isNotNull() & is_obj
-    alt = F.when(corrupt, F.from_json(doc, PAYLOAD_VARIANT_SCHEMA))
-    sensors_bad = corrupt & p["sensors"].isNull() & alt["sensors"].isNotNull() & ~F.coalesce(
+    doubtful = is_obj & (p["sensors"].isNull() & may_hold(doc, "sensors") | p["datos"].isNull() & may_hold(doc, "datos"))
+    alt = F.when(doubtful, F.from_json(doc, PAYLOAD_VARIANT_SCHEMA))
+    sensors_bad = doubtful & p["sensors"].isNull() & alt["sensors"].isNotNull() & ~F.coalesce(
         F.call_function("is_variant_null", alt["sensors"]), F.lit(True))
-    datos_bad = corrupt & p["datos"].isNull() & alt["datos"].isNotNull() & ~F.coalesce(
+    datos_bad = doubtful & p["datos"].isNull() & alt["datos"].isNotNull() & ~F.coalesce(
         F.call_function("is_variant_null", alt["datos"]), F.lit(True))
     use_sensors = F.coalesce(F.size(p["sensors"]) > 0, F.lit(False)) | (sensors_bad & _truthy(alt["sensors"]))
     ok = is_obj & F.when(use_sensors, ~sensors_bad).otherwise(~datos_bad)

@@ -27,6 +27,16 @@ def test_every_prefix_of_a_document_is_malformed(spark):
     assert [r.seq for r in parse_timestamps(raw).where("ts is not null").collect()] == [whole]
 
 
+def test_a_document_with_anything_after_it_is_malformed(spark):
+    # Made up for the test and damaged on purpose.
+    doc = '{"device_id": "tank-1", "timestamp": "2026-03-01T10:00:00", "sensors": {"ph": 7.1}}'
+    tails = ["", " \n", " more", doc, "," + doc, "]", "] x", ",", ",null", "}"]
+    raw = spark.createDataFrame([("main", 0, n, doc + tail) for n, tail in enumerate(tails)], RAW)
+    assert {r.seq for r in normalize_telemetry(raw).where("ts is not null or device_id != 'unknown'").collect()} == {0, 1}
+    assert {r.seq for r in resolve_device_ids(raw).where("device_id != 'unknown'").collect()} == {0, 1}
+    assert {r.seq for r in parse_timestamps(raw).where("ts is not null").collect()} == {0, 1}
+
+
 def test_a_payload_of_the_wrong_shape_keeps_the_other_fields(spark):
     raw = spark.createDataFrame([("main", 0, 1, '{"device_id": "tank-1", "sensors": [1, 2]}')], RAW)
     assert normalize_telemetry(raw).first().device_id == "tank-1"
