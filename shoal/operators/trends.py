@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.text import builtin_label, caption, format_sensor_name
 from shoal.operators.series import trailing_mean
+from shoal.sources.sinks import materialize
 
 # Position fields reported among sensors but never charted.
 POSITION_FIELDS = ["lat", "lon"]
@@ -179,7 +180,8 @@ def eligible_devices(candidates: DataFrame, status: DataFrame) -> DataFrame:
         status.select("device_id", "registered", "connection"), "device_id", "left")
     reg = F.coalesce(F.col("registered"), F.lit(False))
     tier = F.when(reg & (F.col("connection") == F.lit("online")), F.lit(1)).when(reg, F.lit(2)).otherwise(F.lit(3))
-    t = c.select("device_id", tier.alias("tier"))
+    # Read for the tiers present and again for the devices.
+    t = materialize(c.select("device_id", tier.alias("tier")))
     present = {r["tier"] for r in t.select("tier").distinct().collect()}
     best = 1 if 1 in present else (2 if 2 in present else 3)
     return t.filter(F.col("tier") <= F.lit(best)).select("device_id", F.lit(best).cast("int").alias("tier"))
