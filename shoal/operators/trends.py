@@ -58,6 +58,8 @@ def trailing_window(df: DataFrame, delta: dt.timedelta | None, by: str | None =
     """
     if delta is None:
         return df.withColumn("anchor", F.lit(None).cast("timestamp_ntz"))
+    # Read for the anchors and again for the rows.
+    df = materialize(df)
     if by is None:
         anchor = df.agg(F.max("ts").alias("anchor")).first()["anchor"]
         return df.withColumn("anchor", F.lit(anchor).cast("timestamp_ntz")).filter(
