@@ -188,7 +188,7 @@ def stream_offline(spark: SparkSession, base_dir: str, timeout_s: float = FL.DEF
     with null ``silent_since`` when a silent device reports again)."""
     root = root or stream_root(spark, base_dir)
     path = os.path.join(root, "offline_alarms")
-    readings = normalize_telemetry(telemetry_stream(spark, base_dir))
+    readings = normalize_telemetry(telemetry_stream(spark, base_dir), measured=False)
     valid = readings.filter(F.col("ts").isNotNull() & (F.col("device_id") != F.lit("unknown")))
     # Watermarks need an instant; the naive local time is carried as if it were UTC.
     # The watermark column is an instant. Streaming watermarks start at the
