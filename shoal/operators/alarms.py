@@ -2,10 +2,10 @@
 
 Every valid reading is graded against the thresholds in force (the device's
 record, else the global one). An episode is a maximal run of consecutive
-critical readings of one device and sensor in time order. Runs are found with
-the gaps-and-islands rule (position among all readings minus position among
-critical readings is constant within a run), with both positions taken from
-hourly buckets so that a busy device is not ranked in one task.
+critical readings of one device and sensor in time order. Only the readings of
+one day are sorted together, so a busy device is not ranked in one task: each day
+is reduced to its runs of critical and of other readings, and runs that
+meet between two days are joined on that much smaller table.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.params import seconds_between
 from shoal.operators import fleet as FL
-from shoal.operators.series import series_positions, time_bucket
-from shoal.sources.sinks import materialize
+from shoal.operators.series import HOUR_US, time_bucket
 
 SERIES = ["device_id", "sensor"]
 
@@ -55,25 +54,45 @@ def alarm_episodes(graded: DataFrame) -> DataFrame:
     ``start_ts, end_ts, readings, min_value, max_value, duration_s``.
     """
     order = [F.col("ts"), F.col("record_id"), F.col("source"), F.col("seq")]
-    base = materialize(graded.withColumn("_bucket", time_bucket(F.col("ts"))))
-    everything, _ = series_positions(base, SERIES, order, "_bucket")
-    critical = everything.filter(F.col("severity") == 2).select(
-        *SERIES, "ts", "record_id", "source", "seq", "value", "_bucket", F.col("_pos").alias("_all_pos"))
-    crit_pos, _ = series_positions(critical, SERIES, order, "_bucket")
-    runs = crit_pos.withColumn("_run", F.col("_all_pos") - F.col("_pos"))
-    episodes = runs.groupBy(*SERIES, "_run").agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("readings"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.min("_all_pos").alias("_first"),
+    days = graded.select(
+        *SERIES, "ts", "record_id", "source", "seq", "value",
+        F.coalesce(F.col("severity") == 2, F.lit(False)).alias("_critical"),
+        time_bucket(F.col("ts"), 24 * HOUR_US).alias("_day"),
+    )
+    in_day = Window.partitionBy(*SERIES, "_day").orderBy(*order)
+    turns = F.col("_critical") != F.lag("_critical", 1).over(in_day)
+    runs = (
+        days.withColumn("_turn", F.coalesce(turns, F.lit(False)).cast("int"))
+        .withColumn("_run", F.sum("_turn").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*SERIES, "_day", "_run")
+        .agg(
+            F.max("_critical").alias("_critical"),
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("readings"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
+    # A critical run goes on with the episode of the run before it when that one is critical too.
+    series = Window.partitionBy(*SERIES).orderBy("_day", "_run")
+    begins = F.col("_critical") & ~F.lag("_critical", 1, False).over(series)
+    episodes = (
+        runs.withColumn("_begins", begins.cast("int"))
+        .withColumn("episode", F.sum("_begins").over(series.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+        .filter("_critical")
+        .groupBy(*SERIES, "episode")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("readings").alias("readings"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+        )
     )
-    # One row per episode: numbering them is a window over a small table.
-    number = F.row_number().over(Window.partitionBy(*SERIES).orderBy("_first")) - 1
     return episodes.select(
         *SERIES,
-        number.cast("int").alias("episode"),
+        F.col("episode").cast("int").alias("episode"),
         "start_ts", "end_ts", "readings", "min_value", "max_value",
         seconds_between(F.col("end_ts"), F.col("start_ts")).alias("duration_s"),
     )

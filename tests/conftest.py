@@ -31,9 +31,3 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
-
-
-def raw_frame(spark, docs, source="main", rank=0):
-    """Telemetry landing rows from a list of JSON texts."""
-    rows = [(source, rank, i, d) for i, d in enumerate(docs)]
-    return spark.createDataFrame(rows, "source string, source_rank int, seq long, doc string")

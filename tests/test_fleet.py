@@ -5,7 +5,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import raw_frame
+from landing_rows import raw_frame
 from row_model import fleet_status as model_status
 from row_model import normalize, registry
 from shoal.operators import fleet as FL

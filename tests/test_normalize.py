@@ -6,7 +6,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import raw_frame
+from landing_rows import raw_frame
 from row_model import normalize
 from shoal.operators.normalize import coerce_sensor_values, normalize_telemetry, parse_timestamps
 
