@@ -121,6 +121,27 @@ def test_near_copies_of_loosely_similar_texts(spark, monkeypatch, block):
     assert {r.doc_id: r.links for r in found} == {i: len(others - {texts[i]}) for i, others in enumerate(links)}
 
 
+def test_texts_just_below_the_threshold_are_not_listed_in_pairs(spark, monkeypatch):
+    """Edited copies of one made-up text, each two of which are almost near copies."""
+    base, tables = [f"w{i}" for i in range(400)], {}
+
+    def counted(df, name, save=near_copies_module.saved):
+        out = save(df, name)
+        tables[name] = max(tables.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(near_copies_module, "saved", counted)
+    rng, texts = random.Random(6), []
+    for i in range(150):
+        changed = {10 * k + 5 for k in rng.sample(range(39), 5)}
+        texts.append(" ".join(f"x{i}" if k in changed else w for k, w in enumerate(base)))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    near = sum(len(a & b) >= 0.8 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
+    found = find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sum(r.links for r in found) == 2 * near
+    assert max(tables[name] for name in ("pairs", "links", "edges")) <= near_copies_module.BANDS * len(texts)
+
+
 @pytest.mark.parametrize("pieces, stretch", [(repeats.PIECES, repeats.STRETCH), (0, repeats.STRETCH), (repeats.PIECES, 7)])
 def test_repeats(spark, empty, monkeypatch, pieces, stretch):
     monkeypatch.setattr(repeats, "PIECES", pieces)
