@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.frames import saved, with_row_id, with_saved_id
+from shoal.llm.frames import parted, picked, saved, with_row_id, with_saved_id
 from shoal.sources.tables import read_table
 
 LENGTH = 200
@@ -181,7 +181,8 @@ def find_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
 
     def with_data(some: DataFrame) -> DataFrame:
         wanted = some.groupBy("at.row_id").agg(F.collect_list(F.struct("at.first", "n", "h", "g")).alias("pieces"))
-        return docs.select("row_id", "data").join(wanted, "row_id")
+        concerned = picked(docs.select("row_id", "data"), some.select(F.col("at.row_id").alias("row_id")), "row_id")
+        return concerned.join(wanted, "row_id")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -246,7 +247,10 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 kept.append(b"".join(data[a:z] for a, z in zip(edges[::2], edges[1::2])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["data"].map(len), "spans": spans, "kept": kept})
 
-    return rows.join(find_repeats(rows, keep_first), "row_id", "left").mapInPandas(
+    repeats = saved(find_repeats(rows, keep_first), "repeats")
+    concerned, others = parted(rows, repeats.select("row_id"), "row_id")  # only texts with repeats move
+    joined = concerned.join(repeats, "row_id").unionByName(others, allowMissingColumns=True)
+    return joined.mapInPandas(
         remove, "doc_id long, n_bytes long, spans array<array<long>>, kept binary")
 
 
