@@ -10,6 +10,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 SLICE_BYTES = 4 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 ENCODED_AT_ONCE = 2000
+MARKS = ".,;:!?"
+# Ends the entries of the vocabulary that close a word.
+WORD_END = "</w>"
 
 
 def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -38,18 +42,29 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         start = stop
 
 
-def words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words of the texts, each text's words as places in that list, and where each text's words begin."""
+def strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+
+
+def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, each text's words as places among those, and where each text's words begin."""
     parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = parts.flatten().dictionary_encode()
     starts = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-    words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
-    if "" in words:  # what stands before leading and after trailing white space
-        real = codes != words.index("")
+    words, codes = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+    empty = pc.index(words, "").as_py()
+    if empty >= 0:  # what stands before leading and after trailing white space
+        real = codes != empty
         codes, starts = codes[real], np.concatenate([[0], np.cumsum(real)])[starts]
     return words, codes, starts
 
 
+def words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """As ``coded_words``, with the distinct words as a list."""
+    words, codes, starts = coded_words(texts)
+    return strings(words), codes, starts
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The runs ``values[starts[c] : starts[c] + lengths[c]]`` of all ``codes``, one after another."""
     n = lengths[codes]
@@ -63,39 +78,71 @@ def parts_of(word: str) -> tuple[str, str]:
     The vocabulary folds case and never joins letters with the punctuation
     after them, so "Tank," needs no entry beside "tank" and ",".
     """
-    if "A" <= word[0] <= "Z":
+    if "A" <= word[:1] <= "Z":
         word = word[0].lower() + word[1:]
-    stem = word.rstrip(".,;:!?")
+    stem = word.rstrip(MARKS)
     if stem and stem[-1].isalpha() and "<|" not in word:
         return stem, word[len(stem) :]
     return word, ""
 
 
+def all_parts(words: pa.Array) -> tuple[list[str], dict[int, str]]:
+    """The first part of every word, and the second ones that are not empty by the word's place."""
+    stems = pc.utf8_rtrim(pc.ascii_lower(words), characters=MARKS)
+    letters = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
+    marked = pc.not_equal(pc.binary_length(words), pc.binary_length(stems)).to_numpy(zero_copy_only=False)
+    whole, first, second = strings(words), strings(stems), {}
+    for i in np.flatnonzero(letters & marked).tolist():
+        second[i] = whole[i][len(first[i]) :]
+    for i in np.flatnonzero(~letters).tolist():
+        first[i], tail = parts_of(whole[i])
+        if tail:
+            second[i] = tail
+    return first, second
+
+
 class Encoder:
-    """Encodes texts with one vocabulary and remembers the words it has seen lately."""
+    """Encodes texts with one vocabulary and remembers the parts of words it has seen lately."""
 
     def __init__(self, vocabulary_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already has a task for every core
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
-        self.parts: dict[str, bytes] = {"": b""}
+        entries = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(entries.values()) + 1, bool)
+        self.closing[[i for entry, i in entries.items() if entry.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {"": b""}
 
+    def _learn(self, parts: list[str]) -> None:
+        for part, e in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = array("I", e.ids).tobytes()
+
+    def _learn_letters(self, parts: list[str]) -> None:
+        """Encode parts that are letters only as one text, which takes half the time.
+
+        Each of them ends in at least one closing id. If there are as many of
+        those as parts, they tell where each part ends.
+        """
+        ids = array("I", self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids)
+        ends = (np.flatnonzero(self.closing[np.frombuffer(ids, np.uint32)]) + 1) * 4
+        if len(ends) != len(parts):
+            return self._learn(parts)
+        data, ends = ids.tobytes(), ends.tolist()
+        self.known.update((part, data[a:z]) for part, a, z in zip(parts, [0, *ends], ends))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's ids begin (and the last one's end)."""
-        words, codes, starts = words_of(texts)
-        known, parts = self.known, self.parts
-        if len(known) > CACHED_WORDS:
-            for ids in (known, parts):
-                ids.clear()
-                ids[""] = b""
-        pairs = {w: parts_of(w) for w in words if w not in known}
-        new = [p for p in {p for pair in pairs.values() for p in pair} if p not in parts]
-        for i in range(0, len(new), ENCODED_AT_ONCE):
-            some = new[i : i + ENCODED_AT_ONCE]
-            for part, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                parts[part] = array("I", e.ids).tobytes()
-        known.update((w, parts[stem] + parts[tail]) for w, (stem, tail) in pairs.items())
-        ids = [known[w] for w in words]
+        words, codes, starts = coded_words(texts)
+        first, second = all_parts(words)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        known = self.known
+        new = list({p for p in chain(first, second.values()) if p not in known})
+        for learn, some in ((self._learn_letters, [p for p in new if p.isalpha()]), (self._learn, [p for p in new if not p.isalpha()])):
+            for i in range(0, len(some), ENCODED_AT_ONCE):
+                learn(some[i : i + ENCODED_AT_ONCE])
+        ids = [known[p] for p in first]
+        for i, part in second.items():
+            ids[i] += known[part]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         out = gather(np.frombuffer(b"".join(ids), np.uint32), np.cumsum(lengths) - lengths, lengths, codes)
         return out, np.concatenate([[0], np.cumsum(lengths[codes])])[starts]

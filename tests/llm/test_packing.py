@@ -5,10 +5,11 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shoal.llm.packing import best_fit, fix_dominant, pack, pack_documents, token_pieces
-from shoal.llm.tokens import vocabulary
+from shoal.llm.tokens import Encoder, vocabulary
 
 # Made up for the test: odd characters, contractions, combining marks and special tokens.
 ODD = ["", None, " \n\t ", "It's we'll 'tis ... tank,tank. Tank", "é École.  x y ΣΑΣ.", "<|endoftext|>. a<|endoftext|>,",
@@ -66,6 +67,28 @@ def test_pieces_equal_the_tokenizer(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_words_of_letters_are_encoded_together():
+    """The tokenizer is asked for a few long texts instead of for every word."""
+    plain, asked = Tokenizer.from_str(vocabulary()), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder, rng = Encoder(vocabulary()), random.Random(5)
+    encoder.tokenizer = Counting()
+    # Made up for the test; the letters of the last text are split by the vocabulary's rules.
+    texts = [" ".join("".join(rng.choices("aeinorst\u00e9", k=rng.randint(1, 9))) + rng.choice(["", ",", "."]) for _ in range(1000)),
+             "\u0130stanbul \u0915\u093c\u0958 tank"]
+    for text in texts:
+        asked.clear()
+        ids, starts = encoder.encode(pa.array([text, None, text]))
+        expected = plain.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == expected * 2 and starts.tolist() == [0, len(expected), len(expected), 2 * len(expected)]
+        assert len(asked) <= 10
+
+
 def test_sequences_have_no_gaps_and_repeated_rows_stay(spark):
     docs = spark.createDataFrame([(i % 5, ODD[i % len(ODD)]) for i in range(40)], "doc_id long, text string")
     rows = pack_documents(docs).collect()
