@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoal.llm.frames import SAVED_ID, saved, saved_id, with_row_id, with_saved_id
+from shoal.llm.frames import SAVED_ID, picked, saved, saved_id, with_row_id, with_saved_id
 from shoal.sources.tables import read_table
 
 BLOCK_ROWS = 4000
@@ -151,6 +151,5 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def take_mix(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, all columns as they were."""
     rows = with_saved_id(docs)
-    drawn = mix(rows).where("copies > 0").select(F.col("row_id").alias(SAVED_ID), F.col("copies").alias("_copies"))
-    taken = rows.join(drawn, SAVED_ID)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    drawn = mix(rows).where("copies > 0").select(F.col("row_id").alias(SAVED_ID), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return picked(rows, drawn).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoal.llm.exact_copies import drop_copies
 from shoal.llm.frames import SAVED_ID, parted, picked
+from shoal.llm.mixing import take_mix
 from shoal.llm.near_copies import drop_near_copies
 from shoal.llm.repeats import drop_repeats
 
@@ -22,9 +25,9 @@ def test_rows_are_picked_by_their_ids(spark):
     assert sorted(r[0] for r in outside.collect()) == sorted([2, 65, 3 << 33])
 
 
-@pytest.mark.parametrize("drop", [drop_near_copies, drop_repeats])
+@pytest.mark.parametrize("drop", [drop_copies, drop_near_copies, drop_repeats, take_mix])
 def test_texts_that_stay_are_not_shuffled(spark, drop):
-    docs = spark.createDataFrame([(i, f"some text with the number {i % 7}") for i in range(20)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, f"some text with the number {i % 7}") for i in range(20)], "doc_id long, text string").withColumn("source", F.lit("s"))
     plan = drop(docs)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [shiftright(" in plan
     assert not re.search(r"hashpartitioning\(_saved_row_id|SortMergeJoin \[row_id#\d+L\], \[row_id#\d+L\], LeftOuter", plan)
