@@ -22,7 +22,10 @@ from shoal.llm.tokens import gather, words_of
 FEATURE_BITS = 18
 WINDOW = 256
 OVERLAP = 24
+# Each of these windows takes some 30 KB while it is worked on.
+WINDOWS_AT_ONCE = 512
 CACHED_WORDS = 400_000
+LISTED_WORDS = 4096
 # A word of more letters is read in pieces of ``PIECE`` letters, each beginning ``STEP`` after the last.
 LONGEST_WORD = 24
 PIECE, STEP = 12, 4
@@ -81,9 +84,13 @@ def features(word: str) -> list[int]:
 
 def feature_table(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All words' features, one after another, and where each word's begin."""
-    found = [features(w) for w in words]
-    n = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter((f for x in found for f in x), np.int32, int(n.sum())), np.cumsum(n) - n
+    flat, n = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for at in range(0, len(words), LISTED_WORDS):  # a list of numbers takes ten times the memory of an array
+        found = [features(w) for w in words[at : at + LISTED_WORDS]]
+        n.append(np.fromiter(map(len, found), np.int64, len(found)))
+        flat.append(np.fromiter((f for x in found for f in x), np.int32, int(n[-1].sum())))
+    lengths = np.concatenate(n)
+    return np.concatenate(flat), np.cumsum(lengths) - lengths
 
 
 def windows(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,8 +142,8 @@ class Chain:
         first, end, before = windows(starts)
         order = np.argsort(first - end, kind="stable")
         move = np.exp(self.moves)
-        for at in range(0, len(order), 4096):
-            some = order[at : at + 4096]
+        for at in range(0, len(order), WINDOWS_AT_ONCE):
+            some = order[at : at + WINDOWS_AT_ONCE]
             f, n = first[some], (end - first)[some]
             grid = np.minimum(f[:, None] + np.arange(n[0]), len(scores) - 1)
             inside = np.arange(n[0]) < n[:, None]

@@ -26,6 +26,8 @@ from shoal.sources.tables import read_table
 
 CAPACITY = 2048
 END_OF_TEXT = 0
+# Text that is encoded at once; the more, the fewer times a word is looked up.
+ENCODED_BYTES = 4 << 20
 
 # How often a filling occurs, and its lengths with their numbers: (times, {length: number}).
 Filling = tuple[int, dict[int, int]]
@@ -178,7 +180,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary_json).encode
         for batch in batches:
-            for start, stop in slices(batch.column("text")):
+            for start, stop in slices(batch.column("text"), ENCODED_BYTES):
                 ids, begins = encode(batch.column("text").slice(start, stop - start))
                 n = np.diff(begins) + 1
                 ids = np.insert(ids, begins[1:], END_OF_TEXT).astype("<u4")
